@@ -64,7 +64,8 @@ def rank(scores: DataFrame) -> DataFrame:
 
 def request_term_sets(requests: DataFrame) -> DataFrame:
     """``query_id, query_terms``: each request's sorted, de-duplicated, lower-cased set."""
-    lowered = F.transform(F.coalesce(F.col("terms"), F.array().cast("array<string>")), lower_term)
+    terms = F.filter(F.coalesce(F.col("terms"), F.array().cast("array<string>")), lambda t: t.isNotNull())
+    lowered = F.transform(terms, lower_term)
     return requests.select("query_id", F.array_sort(F.array_distinct(lowered)).alias("query_terms"))
 
 

@@ -6,7 +6,7 @@ become a query set: lower-cased, de-duplicated, never split or trimmed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lexica.operators import search as search_ops
@@ -26,9 +26,15 @@ def request_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     return requests.select("query_id", "submitted_at", "index_path").join(sets, "query_id")
 
 
-def most_requested_terms(spark: SparkSession, data_dir: str) -> list[str]:
-    """The query set logged most often; ties go to the set asked first."""
-    sets = search_ops.request_term_sets(unique_requests(spark, data_dir))
+def most_requested_terms(spark: SparkSession, data_dir: str, index_path: str | None = None) -> list[str]:
+    """The non-empty query set logged most often; ties go to the set asked first.
+
+    With ``index_path`` only requests naming that stored index are considered.
+    """
+    requests = unique_requests(spark, data_dir)
+    if index_path is not None:
+        requests = requests.where(F.col("index_path") == index_path)
+    sets = search_ops.request_term_sets(requests)
     counted = sets.where(F.size("query_terms") > 0).groupBy("query_terms").agg(
         F.count("*").alias("n"), F.min("query_id").alias("first_id")
     )
@@ -36,6 +42,14 @@ def most_requested_terms(spark: SparkSession, data_dir: str) -> list[str]:
     return list(best["query_terms"]) if best else []
 
 
+def most_requested_index(spark: SparkSession, data_dir: str) -> str | None:
+    """The stored index folder named by the most requests (ties: smallest name)."""
+    requests = unique_requests(spark, data_dir).where(F.col("index_path").isNotNull())
+    counted = requests.groupBy("index_path").agg(F.count("*").alias("n"))
+    best = counted.orderBy(F.col("n").desc(), F.col("index_path").asc()).first()
+    return best["index_path"] if best else None
+
+
 def normalized_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """``query_id, submitted_at, index_path, query_terms``."""
     return request_sets(spark, data_dir)
@@ -103,3 +117,52 @@ def zero_hit_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     hit = set_terms.join(vocabulary, "term", "left_semi").select("query_id").distinct()
     missing = sets.join(hit, "query_id", "left_anti")
     return missing.select("query_id", "submitted_at", F.size("query_terms").cast("int").alias("n_terms"))
+
+
+def judged_gains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``query_id, doc_name, gain``: mean non-null grade of each judged pair.
+
+    Repeated judgment rows count once; pairs whose grades are all null are
+    unjudged and left out.
+    """
+    judgments = read_table(spark, data_dir, "judgments").distinct()
+    gains = judgments.groupBy("query_id", "doc_name").agg(F.avg("grade").alias("gain"))
+    return gains.where(F.col("gain").isNotNull())
+
+
+def _discount(position):
+    return F.log2(position.cast("double") + 1.0)
+
+
+def search_quality_at_k(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """``query_id, n_judged, p_at_10, ndcg_at_10`` for every judged request.
+
+    Precision counts the k best hits with gain >= 2; DCG sums
+    (2^gain - 1) / log2(position + 1) over the k best hits (unjudged hits add
+    nothing); the ideal DCG sorts the request's judged gains.
+    """
+    gains = judged_gains(spark, data_dir)
+    hits = top_hits_per_request(spark, data_dir, k).select("query_id", "position", "doc_id")
+    hit_gains = hits.join(
+        gains.withColumnRenamed("doc_name", "doc_id"), ["query_id", "doc_id"], "left"
+    )
+    per_hit = hit_gains.groupBy("query_id").agg(
+        F.count(F.when(F.col("gain") >= 2, 1)).alias("n_relevant"),
+        F.sum(F.coalesce((F.pow(F.lit(2.0), F.col("gain")) - 1.0) / _discount(F.col("position")), F.lit(0.0))).alias("dcg"),
+    )
+    ideal_order = Window.partitionBy("query_id").orderBy(F.col("gain").desc())
+    ideal = (
+        gains.withColumn("_r", F.row_number().over(ideal_order))
+        .where(F.col("_r") <= k)
+        .groupBy("query_id")
+        .agg(F.sum((F.pow(F.lit(2.0), F.col("gain")) - 1.0) / _discount(F.col("_r"))).alias("idcg"))
+    )
+    judged = gains.groupBy("query_id").agg(F.count("*").cast("bigint").alias("n_judged"))
+    joined = judged.join(ideal, "query_id", "left").join(per_hit, "query_id", "left")
+    dcg = F.coalesce(F.col("dcg"), F.lit(0.0))
+    return joined.select(
+        "query_id",
+        "n_judged",
+        (F.coalesce(F.col("n_relevant"), F.lit(0)) / F.lit(float(k))).alias("p_at_10"),
+        F.when(F.col("idcg") > 0, dcg / F.col("idcg")).alias("ndcg_at_10"),
+    )
