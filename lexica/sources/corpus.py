@@ -18,12 +18,13 @@ def visible_lines(lines: DataFrame, *extra: str) -> DataFrame:
     """Lines of visible files, each (path, offset) once.
 
     Returns ``path, offset, doc_id, line`` plus any ``extra`` columns of the
-    input.  Re-delivered copies agree in every column, so keeping any one row
-    per (path, offset) is exact.  The de-duplication hashes on (path, offset),
-    which spreads even a single huge file evenly over the shuffle partitions.
+    input.  Re-delivered copies agree in every column, so a plain ``distinct``
+    over the kept columns is exact; it aggregates by hash (no sort) and its
+    shuffle hashes on (path, offset, line), which spreads even a single huge
+    file evenly over the partitions.
     """
     cols = ["path", "offset", "line", *extra]
-    unique = lines.where(~is_hidden(F.col("path"))).select(*cols).dropDuplicates(["path", "offset"])
+    unique = lines.where(~is_hidden(F.col("path"))).select(*cols).distinct()
     return unique.select("path", "offset", base_name(F.col("path")).alias("doc_id"), "line", *extra)
 
 
