@@ -209,3 +209,11 @@ def approx_document_length_quantiles(spark: SparkSession, data_dir: str, accurac
         F.col("q")[1].cast("bigint").alias("p90"),
         F.col("q")[2].cast("bigint").alias("p99"),
     )
+
+
+def cluster_documents(spark: SparkSession, data_dir: str, k: int = 8, max_rounds: int = 20) -> DataFrame:
+    """``doc_id, cluster``: cosine k-means over the corpus TF-IDF vectors."""
+    from lexica.operators.vectors import kmeans_cosine
+
+    weights = corpus_plans.corpus_weights(spark, data_dir).select("doc_id", "term", "tfidf")
+    return kmeans_cosine(weights, k, max_rounds)

@@ -100,3 +100,16 @@ POPULAR_SEARCH_RANKED = with_requests(
     "SELECT doc_id, score, row_number() OVER (ORDER BY round(score, 6) DESC, doc_id DESC) AS position FROM "
     f"(SELECT doc_id, sum(tfidf) AS score FROM weights WHERE list_contains({POPULAR_SET}, term) GROUP BY doc_id)"
 )
+
+LEARNED_QUERY_TERM_WEIGHTS = with_requests(
+    "SELECT term, n_judged, n_relevant, n_holding, n_relevant_holding, "
+    "ln(((n_relevant_holding + 0.5) * (n_judged - n_holding - n_relevant + n_relevant_holding + 0.5)) / "
+    "((n_holding - n_relevant_holding + 0.5) * (n_relevant - n_relevant_holding + 0.5))) AS weight FROM ("
+    " SELECT s.term, count(*) AS n_judged, CAST(sum(l.label) AS BIGINT) AS n_relevant,"
+    "        count(c.term) AS n_holding, count(c.term) FILTER (WHERE l.label = 1) AS n_relevant_holding"
+    " FROM (SELECT query_id, doc_name, CASE WHEN avg(grade) >= 2 THEN 1 ELSE 0 END AS label"
+    "       FROM (SELECT DISTINCT * FROM judgments) GROUP BY query_id, doc_name HAVING avg(grade) IS NOT NULL) l"
+    " JOIN set_terms s USING (query_id)"
+    " LEFT JOIN counts c ON c.term = s.term AND c.doc_id = l.doc_name"
+    " GROUP BY s.term)"
+)
