@@ -1,12 +1,13 @@
-"""Total orders over result rows, computed without funnelling rows into one task.
-
-A plain ``row_number()`` over a window without partitions, or over a window
-partitioned by a request, moves the whole (or a whole hot) group into a single
-task.  Here rows are range-partitioned by the sort keys instead, so a large
-group spreads over many tasks.  The sorted rows are checkpointed to the shared
-checkpoint folder so that the partition boundaries stay fixed, each partition
-is counted (one small row per partition), and every row's position is its
-index within its partition plus the rows of the partitions before it.
+"""Total orders over result rows that never funnel an unbounded group into one task.
+
+Rows are first fixed in the shared checkpoint folder (so every later pass sees
+the same rows), then measured.  A group (or a whole ungrouped result) of at
+most ``max_task_rows`` rows is numbered with ``row_number()`` over a window,
+which sorts it inside one task.  A larger group is range-partitioned by its
+sort keys over many tasks; each partition is counted (one small row per
+partition), and every row's position is its index inside its partition plus
+the rows of the partitions before it.  So a hot group costs many tasks, not
+one, and the work per task stays bounded.
 """
 
 from __future__ import annotations
@@ -18,18 +19,19 @@ from pyspark.sql import functions as F
 
 from lexica.session import checkpoint_dir
 
+MAX_TASK_ROWS = 2_000_000  # rows one task may sort for one group
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
 
-def _sorted_and_fixed(df: DataFrame, order: Sequence[Column]) -> DataFrame:
+def fixed(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and continue from there."""
     checkpoint_dir(df.sparkSession)
-    return df.orderBy(*order).checkpoint(eager=True)
+    return df.checkpoint(eager=True)
 
 
-def global_positions(df: DataFrame, order: Sequence[Column], name: str = "position") -> DataFrame:
-    """Add a 1-based ``name`` column following the total order ``order``."""
-    fixed = _sorted_and_fixed(df, order)
-    tagged = fixed.withColumn("_pid", F.spark_partition_id()).withColumn(
+def _range_positions(rows: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
+    sorted_rows = fixed(rows.orderBy(*order))
+    tagged = sorted_rows.withColumn("_pid", F.spark_partition_id()).withColumn(
         "_row", F.monotonically_increasing_id()
     )
     counts = tagged.groupBy("_pid").count().collect()  # one row per partition
@@ -39,27 +41,45 @@ def global_positions(df: DataFrame, order: Sequence[Column], name: str = "positi
         offsets[row["_pid"]] = running
         running += row["count"]
     if not offsets:
-        return fixed.withColumn(name, F.lit(None).cast("bigint")).limit(0)
+        return sorted_rows.withColumn(name, F.lit(None).cast("bigint")).limit(0)
     offset_map = F.create_map(*[x for pid, off in offsets.items() for x in (F.lit(pid), F.lit(off))])
     local_index = F.col("_row").bitwiseAND(F.lit((1 << _ROW_BITS) - 1))
     position = (F.element_at(offset_map, F.col("_pid")) + local_index + 1).cast("bigint")
     return tagged.withColumn(name, position).drop("_pid", "_row")
 
 
+def global_positions(df: DataFrame, order: Sequence[Column], name: str = "position",
+                     max_task_rows: int = MAX_TASK_ROWS) -> DataFrame:
+    """Add a 1-based ``name`` column following the total order ``order``."""
+    rows = fixed(df)
+    if rows.count() <= max_task_rows:
+        return rows.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("bigint"))
+    return _range_positions(rows, order, name)
+
+
 def grouped_positions(df: DataFrame, groups: Sequence[str], order: Sequence[Column],
-                      name: str = "position") -> DataFrame:
+                      name: str = "position", max_task_rows: int = MAX_TASK_ROWS) -> DataFrame:
     """Add a 1-based ``name`` column ranking rows within each group.
 
-    Rows are numbered in one global order (groups first), then each group's
-    first global number is subtracted.  A hot group is spread over many tasks
-    by the range partitioning and by the skew handling of the final join.
+    Groups of more than ``max_task_rows`` rows (at most total / max_task_rows
+    of them, so their keys are few) are numbered by the range-partitioned
+    path, one after another; all other groups by a window partitioned by group.
     """
-    numbered = global_positions(df, [F.col(g).asc() for g in groups] + list(order), "_gpos")
-    starts = numbered.groupBy(*groups).agg(F.min("_gpos").alias("_start"))
-    joined = numbered.join(starts, list(groups))
-    return joined.withColumn(name, (F.col("_gpos") - F.col("_start") + 1).cast("bigint")).drop(
-        "_gpos", "_start"
-    )
+    rows = fixed(df)
+    big = rows.groupBy(*groups).count().where(F.col("count") > max_task_rows).select(*groups).collect()
+    window = Window.partitionBy(*groups).orderBy(*order)
+    if not big:
+        return rows.withColumn(name, F.row_number().over(window).cast("bigint"))
+    key = F.struct(*groups)
+    big_keys = [F.struct(*[F.lit(r[g]) for g in groups]) for r in big]
+    small = rows.where(~key.isin(*big_keys))
+    parts = [small.withColumn(name, F.row_number().over(window).cast("bigint"))]
+    for one in big_keys:
+        parts.append(_range_positions(rows.where(key == one), order, name))
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
 
 
 def top_k_per_group(df: DataFrame, groups: Sequence[str], order: Sequence[Column], k: int,

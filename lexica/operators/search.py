@@ -62,44 +62,60 @@ def rank(scores: DataFrame) -> DataFrame:
     return ranked.select("doc_id", "score", "position")
 
 
+def query_set_column(terms: str = "terms") -> Column:
+    """A request's terms as its sorted, de-duplicated, lower-cased query set."""
+    kept = F.filter(F.coalesce(F.col(terms), F.array().cast("array<string>")), lambda t: t.isNotNull())
+    return F.array_sort(F.array_distinct(F.transform(kept, lower_term)))
+
+
 def request_term_sets(requests: DataFrame) -> DataFrame:
     """``query_id, query_terms``: each request's sorted, de-duplicated, lower-cased set."""
-    terms = F.filter(F.coalesce(F.col("terms"), F.array().cast("array<string>")), lambda t: t.isNotNull())
-    lowered = F.transform(terms, lower_term)
-    return requests.select("query_id", F.array_sort(F.array_distinct(lowered)).alias("query_terms"))
+    return requests.select("query_id", query_set_column().alias("query_terms"))
 
 
-def batch_scores(index: DataFrame, term_sets: DataFrame, value: str = "tfidf",
-                 index_key: str | None = None) -> DataFrame:
-    """Scores for many queries at once: ``query_terms, [index_key], doc_id, score``.
+def number_query_sets(term_sets: DataFrame, index_key: str | None = None) -> DataFrame:
+    """``query_terms, [index_key], set_id``: every distinct query set once, numbered.
 
-    ``term_sets`` has ``query_terms`` (and ``index_key`` when the index is
-    partitioned by it).  Equal query sets are searched once: a popular request
-    repeated by thousands of users costs one search.  The distinct sets are
-    exploded into (set, term) rows and joined to the index on the term.
+    Equal query sets (against the same index) share one ``set_id``, so a
+    request repeated by thousands of users is searched once.  The numbering
+    is exact (no hashing) and the table is fixed in the checkpoint folder, so
+    the ids stay the same in every later use.
     """
     keys = ["query_terms"] + ([index_key] if index_key else [])
+    order = [F.col(k).asc() for k in keys]
     distinct_sets = term_sets.select(*keys).distinct()
-    set_terms = distinct_sets.select(*keys, F.explode("query_terms").alias("term"))
+    return global_positions(distinct_sets, order, "set_id")
+
+
+def batch_scores(index: DataFrame, numbered: DataFrame, value: str = "tfidf",
+                 index_key: str | None = None) -> DataFrame:
+    """``set_id, doc_id, score`` for every numbered query set.
+
+    The sets are exploded into (set, term) rows and joined to the index on the
+    term (and on ``index_key`` when the index holds several stored indexes).
+    """
+    set_terms = numbered.select("set_id", *([index_key] if index_key else []),
+                                F.explode("query_terms").alias("term"))
     join_keys = ["term"] + ([index_key] if index_key else [])
     matches = set_terms.join(index.select(*join_keys, "doc_id", value), join_keys)
-    return score_matches(matches, value, keys)
+    return score_matches(matches, value, ["set_id"])
 
 
-def rank_batch(scores: DataFrame, term_sets: DataFrame, index_key: str | None = None) -> DataFrame:
+def rank_batch(scores: DataFrame, term_sets: DataFrame, numbered: DataFrame,
+               index_key: str | None = None) -> DataFrame:
     """Rank each query set's documents and hand the ranking to every request.
 
     Returns ``query_id, doc_id, score, position``.
     """
     keys = ["query_terms"] + ([index_key] if index_key else [])
-    ranked = grouped_positions(scores, keys, result_order())
-    requests = term_sets.select("query_id", *keys)
-    return requests.join(ranked, keys).select("query_id", "doc_id", "score", "position")
+    ranked = grouped_positions(scores, ["set_id"], result_order())
+    requests = term_sets.select("query_id", *keys).join(numbered, keys).select("query_id", "set_id")
+    return requests.join(ranked, "set_id").select("query_id", "doc_id", "score", "position")
 
 
-def top_k_batch(scores: DataFrame, term_sets: DataFrame, k: int) -> DataFrame:
+def top_k_batch(scores: DataFrame, term_sets: DataFrame, numbered: DataFrame, k: int) -> DataFrame:
     """The ``k`` best documents of every request: ``query_id, position, doc_id, score``."""
-    best = top_k_per_group(scores, ["query_terms"], result_order(), k, "position")
-    requests = term_sets.select("query_id", "query_terms")
-    joined = requests.join(best, "query_terms")
+    best = top_k_per_group(scores, ["set_id"], result_order(), k, "position")
+    requests = term_sets.select("query_id", "query_terms").join(numbered, "query_terms").select("query_id", "set_id")
+    joined = requests.join(best, "set_id")
     return joined.select("query_id", F.col("position").cast("bigint").alias("position"), "doc_id", "score")

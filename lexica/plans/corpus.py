@@ -11,9 +11,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lexica.functions.joins import join_small
 from lexica.operators import search as search_ops
 from lexica.operators import weights as weight_ops
-from lexica.operators.tokenize import tokenize
+from lexica.operators.tokenize import doc_terms, tokenize
 from lexica.session import checkpoint_dir, scratch_path
 from lexica.sources import corpus as corpus_src
 from lexica.sources.sinks import write_term_table
@@ -49,6 +50,21 @@ def corpus_weights(spark: SparkSession, data_dir: str, n_docs: int | None = None
     return weight_ops.tfidf_weights(corpus_tf(spark, data_dir), n_docs)
 
 
+def corpus_weights_for(spark: SparkSession, data_dir: str, terms: DataFrame, n_docs: int | None = None) -> DataFrame:
+    """The corpus index restricted to the terms of ``terms`` (a ``term`` column).
+
+    Occurrences of other terms are dropped right after tokenizing, so counting
+    and weighting touch only the postings that a batch of searches can use.
+    df stays exact: every posting of a kept term is kept.
+    """
+    if n_docs is None:
+        n_docs = n_docs_of(spark, data_dir)
+    occurrences = doc_terms(corpus_src.read_corpus(corpus_lines(spark, data_dir)))
+    wanted = join_small(occurrences, terms.select("term").distinct(), "term", "left_semi")
+    counts = wanted.groupBy("term", "doc_id").agg(F.count("*").cast("bigint").alias("cnt"))
+    return weight_ops.tfidf_weights(weight_ops.term_frequency(counts), n_docs)
+
+
 def read_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     """``path, offset, doc_id, line``: visible corpus lines, each once."""
     return corpus_src.read_corpus(corpus_lines(spark, data_dir))

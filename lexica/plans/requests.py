@@ -15,15 +15,14 @@ from lexica.sources.tables import read_table
 
 
 def unique_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each logged request once."""
-    return read_table(spark, data_dir, "search_requests").dropDuplicates(["query_id"])
+    """Each logged request once (duplicate deliveries are identical rows)."""
+    return read_table(spark, data_dir, "search_requests").distinct()
 
 
 def request_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """``query_id, submitted_at, index_path, query_terms`` for every request."""
     requests = unique_requests(spark, data_dir)
-    sets = search_ops.request_term_sets(requests)
-    return requests.select("query_id", "submitted_at", "index_path").join(sets, "query_id")
+    return requests.select("query_id", "submitted_at", "index_path", search_ops.query_set_column().alias("query_terms"))
 
 
 def most_requested_terms(spark: SparkSession, data_dir: str, index_path: str | None = None) -> list[str]:
@@ -93,20 +92,23 @@ def requests_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _corpus_batch(spark: SparkSession, data_dir: str):
     sets = request_sets(spark, data_dir)
-    scores = search_ops.batch_scores(corpus_plans.corpus_weights(spark, data_dir), sets)
-    return sets, scores
+    asked = sets.select(F.explode("query_terms").alias("term"))
+    weights = corpus_plans.corpus_weights_for(spark, data_dir, asked)
+    numbered = search_ops.number_query_sets(sets)
+    scores = search_ops.batch_scores(weights, numbered)
+    return sets, numbered, scores
 
 
 def batch_search_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     """``query_id, doc_id, score, position`` for every request over the corpus index."""
-    sets, scores = _corpus_batch(spark, data_dir)
-    return search_ops.rank_batch(scores, sets)
+    sets, numbered, scores = _corpus_batch(spark, data_dir)
+    return search_ops.rank_batch(scores, sets, numbered)
 
 
 def top_hits_per_request(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """``query_id, position, doc_id, score``: the k best documents of every request."""
-    sets, scores = _corpus_batch(spark, data_dir)
-    return search_ops.top_k_batch(scores, sets, k)
+    sets, numbered, scores = _corpus_batch(spark, data_dir)
+    return search_ops.top_k_batch(scores, sets, numbered, k)
 
 
 def zero_hit_requests(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -285,9 +285,10 @@ def batch_search_stored(spark: SparkSession, data_dir: str, rejected_out: str |
     sets = request_sets(spark, data_dir).where(F.col("index_path").isNotNull())
     rows = stored_src.read_term_table(index_lines(spark, data_dir))
     rows = rows.withColumn("index_path", parent_folder(F.col("path")))
-    scores = search_ops.batch_scores(rows, sets, "value", index_key="index_path")
+    numbered = search_ops.number_query_sets(sets, "index_path")
+    scores = search_ops.batch_scores(rows, numbered, "value", index_key="index_path")
     if rejected_out is not None:
         set_terms = sets.select("query_id", "index_path", F.explode("query_terms").alias("term"))
         bad = rows.where(F.col("value").isNull()).select("index_path", "term", "path", "line_no", "doc_id", "raw")
         set_terms.join(bad, ["index_path", "term"]).write.mode("errorifexists").parquet(rejected_out)
-    return search_ops.rank_batch(scores, sets, index_key="index_path")
+    return search_ops.rank_batch(scores, sets, numbered, index_key="index_path")

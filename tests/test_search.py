@@ -101,13 +101,29 @@ def test_ranking_is_a_permutation(spark):
     assert keys == sorted(keys, key=lambda k: (k[0], [-ord(c) for c in k[1]]))
 
 
+def test_large_groups_take_the_distributed_path(spark):
+    from lexica.operators.ranking import global_positions, grouped_positions
+
+    rows = [("g1" if i < 250 else "g2", f"d{i:03d}", float(i % 7)) for i in range(300)]
+    df = spark.createDataFrame(rows, "g string, doc_id string, score double").repartition(4)
+    order = S.result_order()
+    small = {(r["g"], r["doc_id"]): r["position"] for r in grouped_positions(df, ["g"], order).collect()}
+    split = {(r["g"], r["doc_id"]): r["position"]
+             for r in grouped_positions(df, ["g"], order, max_task_rows=100).collect()}
+    assert small == split
+    assert sorted(v for (g, _), v in split.items() if g == "g1") == list(range(1, 251))
+    whole = {r["doc_id"]: r["position"] for r in global_positions(df, order, max_task_rows=10).collect()}
+    assert sorted(whole.values()) == list(range(1, 301))
+
+
 def test_batch_equals_single_searches(spark, index):
     from tests.helpers import requests_table
 
     requests = requests_table(spark, [(1, ["red", "dog"], None), (2, ["DOG", "red"], None), (3, ["fox"], None),
                                       (4, [], None), (5, None, None), (6, ["nothing"], None)])
     sets = S.request_term_sets(requests)
-    batch = S.rank_batch(S.batch_scores(index, sets), sets).collect()
+    numbered = S.number_query_sets(sets)
+    batch = S.rank_batch(S.batch_scores(index, numbered), sets, numbered).collect()
     got = {}
     for r in batch:
         got.setdefault(r["query_id"], []).append((r["doc_id"], round(r["score"], 6), r["position"]))
@@ -115,5 +131,5 @@ def test_batch_equals_single_searches(spark, index):
     assert sorted(got[2], key=lambda x: x[2]) == ranked(index, ["red", "dog"])
     assert sorted(got[3], key=lambda x: x[2]) == ranked(index, ["fox"])
     assert 4 not in got and 5 not in got and 6 not in got
-    top = S.top_k_batch(S.batch_scores(index, sets), sets, 1).collect()
+    top = S.top_k_batch(S.batch_scores(index, numbered), sets, numbered, 1).collect()
     assert sorted((r["query_id"], r["doc_id"]) for r in top) == [(1, "b.txt"), (2, "b.txt"), (3, "a.txt")]
