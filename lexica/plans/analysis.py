@@ -217,3 +217,19 @@ def cluster_documents(spark: SparkSession, data_dir: str, k: int = 8, max_rounds
 
     weights = corpus_plans.corpus_weights(spark, data_dir).select("doc_id", "term", "tfidf")
     return kmeans_cosine(weights, k, max_rounds)
+
+
+def similar_documents(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """``doc_id, rank, neighbor, cosine``: each document's k most similar others by TF-IDF cosine."""
+    from lexica.operators import similarity
+
+    weights = corpus_plans.corpus_weights(spark, data_dir).select("doc_id", "term", "tfidf")
+    return similarity.similar_documents(weights, k)
+
+
+def approx_similar_documents(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """``doc_id, neighbor, cosine``: up to k similar documents each, found on hashed sketches."""
+    from lexica.operators import similarity
+
+    weights = corpus_plans.corpus_weights(spark, data_dir).select("doc_id", "term", "tfidf")
+    return similarity.approx_similar_documents(weights, k)

@@ -65,3 +65,15 @@ PSEUDO_RELEVANCE_FEEDBACK = with_requests(
     "       )) WHERE position <= 3)) WHERE r <= 5"
     ") GROUP BY doc_id)"
 )
+
+SIMILAR_DOCUMENTS = with_corpus(
+    "SELECT doc_id, CAST(rank AS INTEGER) AS rank, neighbor, cosine FROM ("
+    " SELECT doc_id, neighbor, cosine,"
+    "  row_number() OVER (PARTITION BY doc_id ORDER BY round(cosine, 9) DESC, neighbor ASC) AS rank FROM ("
+    "  SELECT d.doc_id, d.neighbor, d.dot / (na.norm * nb.norm) AS cosine FROM ("
+    "   SELECT a.doc_id, b.doc_id AS neighbor, sum(a.tfidf * b.tfidf) AS dot FROM weights a JOIN weights b"
+    "   ON a.term = b.term AND a.doc_id <> b.doc_id GROUP BY 1, 2) d"
+    "  JOIN (SELECT doc_id, sqrt(sum(tfidf * tfidf)) AS norm FROM weights GROUP BY 1) na ON na.doc_id = d.doc_id"
+    "  JOIN (SELECT doc_id, sqrt(sum(tfidf * tfidf)) AS norm FROM weights GROUP BY 1) nb ON nb.doc_id = d.neighbor"
+    " ) WHERE cosine > 0) WHERE rank <= 5"
+)
