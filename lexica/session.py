@@ -11,11 +11,15 @@ from pyspark.sql import SparkSession
 # SQL settings the jobs are planned for.  Adaptive execution re-plans joins
 # at run time (broadcasting a side only after measuring it) and splits skewed
 # shuffle partitions; the time zone pins day and hour boundaries to UTC.
+# Streams that drop duplicate requests or lines keep one state entry per key;
+# RocksDB holds that state on local disk instead of the executor heap.
 RECOMMENDED_SQL_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
