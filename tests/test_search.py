@@ -1,4 +1,4 @@
-"""Searching and ranking, including the reference's sample scores."""
+"""Searching and ranking, including known scores for a small eight-document corpus."""
 
 import math
 
@@ -50,7 +50,8 @@ def test_empty_query(index):
     assert ranked(index, []) == []
 
 
-# Eight documents; counts fitted to the four published sample scores.
+# Eight made-up documents whose word counts give two queries known scores
+# (the idf division truncates: N=8, df=3 gives log10(3), df=2 gives log10(5)).
 SAMPLE_COUNTS = {
     "cp.html": {"computer": 1, "science": 1, "data": 8, "analysis": 1},
     "lcet10.txt": {"computer": 74, "science": 21, "data": 108, "analysis": 22},
