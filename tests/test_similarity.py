@@ -68,6 +68,16 @@ def test_exact_matches_all_pairs(spark, pair_df, block_docs):
     assert got["d001"][0][0] == "Copy" and got["d001"][1][0] == "copy"
 
 
+def test_exact_handles_more_columns_than_one_dense_chunk(spark, monkeypatch):
+    from lexica.operators import similarity
+
+    monkeypatch.setattr(similarity, "DENSE_COLUMNS", 3)
+    docs = topical_docs(40, seed=9)
+    got = as_lists(similarity.similar_documents(weights_frame(spark, docs), 5, 1, 16))
+    want = brute_neighbours(docs)
+    assert {d: [b for b, _ in n] for d, n in got.items()} == {d: [b for b, _ in n] for d, n in want.items()}
+
+
 def test_exact_cosine_is_symmetric_and_bounded(spark):
     docs = topical_docs(30, seed=3)
     rows = similar_documents(weights_frame(spark, docs), 29, 3, 4).collect()
