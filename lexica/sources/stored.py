@@ -8,7 +8,7 @@ is used once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lexica.functions.numbers import is_decimal, parse_decimal, parse_weight
@@ -127,3 +127,33 @@ def read_scores(lines: DataFrame, folder: str) -> DataFrame:
             f"malformed score line {bad['path']}:{bad['line_no']}: {bad['line']!r}"
         )
     return parsed.select("path", "line_no", "doc_id", "score")
+
+
+def read_stored_files(spark, paths) -> DataFrame:
+    """``path, line_no, line`` for text files written by earlier runs.
+
+    ``paths`` is a list of files, folders or globs (a folder is one run's
+    output).  This is the shape of the ``index_lines`` and ``score_lines``
+    tables, so every parser above reads real folders too.  ``line_no`` is the
+    exact 1-based line number within its file, even when a large file is read
+    by several tasks: each task's piece of a file is counted, the counts of the
+    earlier pieces of the same file are summed, and every line adds its place
+    within its own piece.  Only one small row per piece is exchanged.
+    """
+    from lexica.functions.joins import join_small
+
+    if isinstance(paths, str):
+        paths = [paths]
+    text = spark.read.text(list(paths))
+    rows = text.select(
+        F.regexp_replace(F.col("_metadata.file_path"), r"\Afile:(//)?", "").alias("path"),
+        F.col("_metadata.file_block_start").alias("_piece"),
+        F.monotonically_increasing_id().alias("_row"),
+        F.col("value").alias("line"),
+    )
+    pieces = rows.groupBy("path", "_piece").agg(F.count("*").alias("_n"), F.min("_row").alias("_first"))
+    earlier = Window.partitionBy("path").orderBy("_piece").rowsBetween(Window.unboundedPreceding, -1)
+    starts = pieces.select("path", "_piece", "_first", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    numbered = join_small(rows, starts, ["path", "_piece"])
+    line_no = F.col("_before") + (F.col("_row") - F.col("_first")) + 1
+    return numbered.select("path", line_no.cast("bigint").alias("line_no"), "line")
