@@ -8,7 +8,7 @@ in different folders form one document.  Hidden files (base name starting with
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lexica.functions.text import base_name, is_hidden
@@ -113,18 +113,32 @@ def read_text_corpus(spark, paths) -> DataFrame:
     )
 
 
+def _local_path(path: Column) -> Column:
+    return F.regexp_replace(path, r"\Afile:(//)?", "")
+
+
 def list_text_files(spark, paths) -> DataFrame:
     """The listing of plain text files: ``path, size_bytes, modified_at, owner``.
 
-    Empty files are listed too, so they count in N.  Only file metadata is
-    read (the content column is never selected).
+    Empty files are listed too, so they count in N.  Spark's file sources
+    return no rows for an empty file, so sizes and times come from a
+    ``binaryFile`` scan that never reads the content, the complete list of
+    files from that scan's file index, and the status of the files it skipped
+    (the empty ones) from the file system.
     """
+    from lexica.sources.files import file_statuses
+
     if isinstance(paths, str):
         paths = [paths]
-    listing = spark.read.format("binaryFile").load(list(paths))
-    return listing.select(
-        F.regexp_replace(F.col("path"), r"\Afile:(//)?", "").alias("path"),
+    scan = spark.read.format("binaryFile").load(list(paths))
+    read = scan.select(
+        _local_path(F.col("path")).alias("path"),
         F.col("length").alias("size_bytes"),
         F.col("modificationTime").alias("modified_at"),
-        F.lit(None).cast("string").alias("owner"),
     )
+    every = spark.createDataFrame([(name,) for name in scan.inputFiles()], "path string").select(
+        _local_path(F.col("path")).alias("path")
+    )
+    skipped = [row["path"] for row in every.join(read, "path", "left_anti").collect()]
+    empty = spark.createDataFrame(file_statuses(spark, skipped), "path string, size_bytes bigint, modified_at timestamp")
+    return read.unionByName(empty).select("path", "size_bytes", "modified_at", F.lit(None).cast("string").alias("owner"))

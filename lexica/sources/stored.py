@@ -120,7 +120,12 @@ def read_scores(lines: DataFrame, folder: str) -> DataFrame:
     Raises ``MalformedScoresError`` naming the first malformed line (by path
     and line number) when the folder holds one; then no rows are returned.
     """
-    parsed = parse_score_lines(unique_lines(lines, folder))
+    return checked_scores(unique_lines(lines, folder))
+
+
+def checked_scores(lines: DataFrame) -> DataFrame:
+    """``path, line_no, doc_id, score`` of score lines; raises on the first malformed one."""
+    parsed = parse_score_lines(lines)
     bad = parsed.where(F.col("malformed")).orderBy("path", "line_no").select("path", "line_no", "line").first()
     if bad is not None:
         raise MalformedScoresError(
