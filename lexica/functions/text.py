@@ -38,10 +38,14 @@ TOKEN_PATTERN = (
 )
 
 
+def line_pieces(line: Column) -> Column:
+    """Array of the terms of one line as written (not yet lower-cased), in line order."""
+    return F.regexp_extract_all(line, F.lit(TOKEN_PATTERN), 0)
+
+
 def line_terms(line: Column) -> Column:
     """Array of the lower-cased terms of one line, in line order."""
-    pieces = F.regexp_extract_all(line, F.lit(TOKEN_PATTERN), 0)
-    return F.transform(pieces, lambda piece: F.lower(piece))
+    return F.transform(line_pieces(line), lambda piece: F.lower(piece))
 
 
 def lower_term(term: Column) -> Column:
