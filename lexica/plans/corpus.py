@@ -179,3 +179,23 @@ def search_corpus_ranked(spark: SparkSession, data_dir: str, terms: Sequence[str
     if terms is None:
         terms = popular_query(spark, data_dir)
     return search_ops.rank(search_corpus_scores(spark, data_dir, terms))
+
+
+def search_index_store(spark: SparkSession, data_dir: str, terms: Sequence[str] | None = None,
+                       store: str | None = None) -> DataFrame:
+    """``doc_id, score, position`` for one query answered from a stored index.
+
+    The store (see ``build_index_table``) is built first when ``store`` names
+    no existing folder.  The search then reads only the index: the term filter
+    reaches the Parquet scan, and because the index is sorted by term, only the
+    row groups whose term range holds a query term are read.
+    """
+    from lexica.plans.stores import search_store
+    from lexica.sources.files import exists
+
+    if terms is None:
+        terms = popular_query(spark, data_dir)
+    if store is None or not exists(spark, f"{store}/index"):
+        store = store or scratch_path(spark, "index-store")
+        build_index_table(spark, data_dir, store)
+    return search_store(spark, store, terms)
