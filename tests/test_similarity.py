@@ -103,3 +103,21 @@ def test_approx_keeps_most_of_the_exact_rows(spark):
     truth = {(a, b): c for a, ns in brute_neighbours(docs, 200).items() for b, c in ns}
     for r in rows:
         assert r["cosine"] == pytest.approx(truth[(r["doc_id"], r["neighbor"])], abs=1e-12)
+
+
+def test_numeric_document_ids(spark):
+    docs = topical_docs(30, seed=4)
+    ids = {name: i * 7 + 3 for i, name in enumerate(sorted(docs))}
+    rows = [(ids[d], t, w) for d, v in docs.items() for t, w in v.items()]
+    weights = spark.createDataFrame(rows, "doc_id bigint, term string, tfidf double")
+    got = {}
+    for r in similar_documents(weights, 3, 2, 8).orderBy("doc_id", "rank").collect():
+        got.setdefault(r["doc_id"], []).append(r["neighbor"])
+    # ties between neighbours go to the smaller id
+    want = {}
+    for name, neighbours in brute_neighbours(docs, 30).items():
+        ranked = sorted(((-round(c, 9), ids[b]) for b, c in neighbours))[:3]
+        want[ids[name]] = [b for _, b in ranked]
+    assert got == want
+    approx = approx_similar_documents(weights, 3, dims=256, candidates=29, block_docs=8).collect()
+    assert {(r["doc_id"], r["neighbor"]) for r in approx} == {(a, b) for a, ns in want.items() for b in ns}
