@@ -79,3 +79,27 @@ def test_folder_filter_is_exact(spark):
     )
     rows = S.read_term_table(lines, "/store/r1/tfidf").collect()
     assert [r["term"] for r in rows] == ["a"]
+
+
+def test_rank_all_score_runs_writes_each_folder_in_order(spark, data_root, out_dir):
+    import glob
+    import os
+
+    from lexica.plans import stored
+
+    target = os.path.join(out_dir, "ranked")
+    ranked = stored.rank_all_score_runs(spark, os.path.join(data_root, "sf0.001"), out=target)
+    text = F.concat(F.col("doc_id"), F.lit("\t"), F.col("score").cast("string")).alias("text")
+    want = {}
+    for r in ranked.select("folder", "position", text).orderBy("folder", "position").collect():
+        want.setdefault(r["folder"], []).append(r["text"])
+    folders = sorted(glob.glob(os.path.join(target, "folder=*")))
+    assert len(folders) == len(want)
+    got = {}
+    for folder in folders:
+        lines = []
+        for part in sorted(glob.glob(os.path.join(folder, "part-*"))):
+            with open(part, encoding="utf-8") as handle:
+                lines.extend(handle.read().splitlines())
+        got[len(got)] = lines
+    assert sorted(got.values()) == sorted(want.values())
