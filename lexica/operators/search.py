@@ -87,6 +87,24 @@ def number_query_sets(term_sets: DataFrame, index_key: str | None = None) -> Dat
     return global_positions(distinct_sets, order, "set_id")
 
 
+MAX_LITERAL_TERMS = 10_000  # query terms a scan filter may list
+
+
+def restrict_to_query_terms(index: DataFrame, numbered: DataFrame, max_terms: int = MAX_LITERAL_TERMS) -> DataFrame:
+    """``index`` filtered to the terms of the numbered query sets, when they are few.
+
+    With at most ``max_terms`` distinct terms the filter is a literal list
+    that reaches the Parquet scan, so an index stored sorted by term is read
+    only in the row groups holding those terms (a batch of new requests
+    touches a sliver of the index).  With more terms the index is left whole
+    and the join does the matching.
+    """
+    terms = numbered.select(F.explode("query_terms").alias("term")).distinct().limit(max_terms + 1).collect()
+    if len(terms) > max_terms:
+        return index
+    return index.where(F.col("term").isin([r["term"] for r in terms]))
+
+
 def batch_scores(index: DataFrame, numbered: DataFrame, value: str = "tfidf",
                  index_key: str | None = None) -> DataFrame:
     """``set_id, doc_id, score`` for every numbered query set.

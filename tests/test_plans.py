@@ -30,3 +30,17 @@ def test_no_python_udfs_in_search_plan(spark, data_root):
     df = corpus.search_corpus_scores(spark, f"{data_root}/sf0.001", ["rourtkin", "sor"])
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "EvalPython" not in plan and "PythonUDF" not in plan
+
+
+def test_request_batch_reads_only_its_terms_from_a_store(spark, out_dir):
+    rows = [(f"t{i % 50}", f"d{i}", 1.0) for i in range(500)]
+    tf = spark.createDataFrame(rows, "term string, doc_id string, tf double")
+    store = f"{out_dir}/store"
+    stores.write_index_store(tf, 500, store)
+    sets = spark.createDataFrame([(["t1", "t2"],), (["t2"],)], "query_terms array<string>")
+    numbered = S.number_query_sets(sets)
+    index = S.restrict_to_query_terms(stores.read_index(spark, store), numbered)
+    plan = S.batch_scores(index, numbered)._jdf.queryExecution().executedPlan().toString()
+    assert "In(term, [t1,t2])" in plan
+    assert S.restrict_to_query_terms(stores.read_index(spark, store), numbered, max_terms=1).columns == \
+        stores.read_index(spark, store).columns
