@@ -87,7 +87,7 @@ def number_query_sets(term_sets: DataFrame, index_key: str | None = None) -> Dat
     return global_positions(distinct_sets, order, "set_id")
 
 
-MAX_LITERAL_TERMS = 10_000  # query terms a scan filter may list
+MAX_LITERAL_TERMS = 1_000  # query terms a scan filter may list; beyond that the join is cheaper
 
 
 def restrict_to_query_terms(index: DataFrame, numbered: DataFrame, max_terms: int = MAX_LITERAL_TERMS) -> DataFrame:
