@@ -145,9 +145,9 @@ def rank_all_score_runs(spark: SparkSession, data_dir: str, out: str | None = No
     """Rank every result folder at once; folders with a malformed line are set apart.
 
     Returns ``folder, position, doc_id, score`` for the good folders.  With
-    ``out`` the ranking of each good folder is written under
-    ``out/folder=<folder>``, best first across its part files in name order;
-    failed folders with their first malformed line go to ``failed_out``.
+    ``out`` the ranking of each good folder is written to one file under
+    ``out/folder=<folder>``, best first; failed folders with their first
+    malformed line go to ``failed_out``.
     """
     parsed = stored_src.parse_score_lines(stored_src.unique_lines(score_lines(spark, data_dir)))
     parsed = parsed.withColumn("folder", parent_folder(F.col("path")))
@@ -165,10 +165,10 @@ def rank_all_score_runs(spark: SparkSession, data_dir: str, out: str | None = No
         lines = ranked.select(
             "folder", "position", F.concat(F.col("doc_id"), F.lit("\t"), F.col("score").cast("string")).alias("value")
         )
-        # A global sort range-partitions on (folder, position), so a large
-        # folder is written by many tasks; its part files, in name order, hold
-        # consecutive slices of its ranking.
-        (lines.orderBy("folder", "position")
+        # One ranked file per folder, as the rank command writes: each folder
+        # goes whole to one task (folders spread over all tasks), which sorts
+        # it and writes it as a single file.
+        (lines.repartition("folder").sortWithinPartitions("folder", "position")
          .select("folder", "value").write.mode("errorifexists").partitionBy("folder").text(out))
     if failed_out is not None:
         first_bad.write.mode("errorifexists").parquet(failed_out)

@@ -81,7 +81,7 @@ def test_folder_filter_is_exact(spark):
     assert [r["term"] for r in rows] == ["a"]
 
 
-def test_rank_all_score_runs_writes_each_folder_in_order(spark, data_root, out_dir):
+def test_rank_all_score_runs_writes_one_ordered_file_per_folder(spark, data_root, out_dir):
     import glob
     import os
 
@@ -97,9 +97,8 @@ def test_rank_all_score_runs_writes_each_folder_in_order(spark, data_root, out_d
     assert len(folders) == len(want)
     got = {}
     for folder in folders:
-        lines = []
-        for part in sorted(glob.glob(os.path.join(folder, "part-*"))):
-            with open(part, encoding="utf-8") as handle:
-                lines.extend(handle.read().splitlines())
-        got[len(got)] = lines
+        parts = glob.glob(os.path.join(folder, "part-*"))
+        assert len(parts) == 1
+        with open(parts[0], encoding="utf-8") as handle:
+            got[len(got)] = handle.read().splitlines()
     assert sorted(got.values()) == sorted(want.values())
