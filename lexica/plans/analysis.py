@@ -16,7 +16,7 @@ from lexica.operators import weights as weight_ops
 from lexica.operators.ranking import top_k_per_group
 from lexica.operators.tokenize import doc_terms
 from lexica.plans import corpus as corpus_plans
-from lexica.session import checkpoint_dir
+from lexica.session import checkpoint_dir, scratch_path
 from lexica.sources import corpus as corpus_src
 
 
@@ -91,8 +91,9 @@ def merged_document_names(spark: SparkSession, data_dir: str) -> DataFrame:
 def file_census(spark: SparkSession, data_dir: str, set_apart: str | None = None) -> DataFrame:
     """``path, listed, hidden, counted, n_lines, n_repeated`` for every known path.
 
-    With ``set_apart`` the rows that do not feed the index (hidden files and
-    repeated deliveries) are written there as Parquet.
+    The rows that do not feed the index (hidden files and repeated
+    deliveries) are written as Parquet to ``set_apart``, by default a new
+    folder under the shared checkpoint folder.
     """
     files = corpus_plans.corpus_files(spark, data_dir)
     lines = corpus_plans.corpus_lines(spark, data_dir)
@@ -110,14 +111,13 @@ def file_census(spark: SparkSession, data_dir: str, set_apart: str | None = None
         F.coalesce(F.col("n_lines"), F.lit(0).cast("bigint")).alias("n_lines"),
         F.coalesce(F.col("_rows") - F.col("n_lines"), F.lit(0).cast("bigint")).alias("n_repeated"),
     )
-    if set_apart is not None:
-        copies = F.row_number().over(Window.partitionBy("path", "offset").orderBy("read_at"))
-        tagged = lines.withColumn("_copy", copies)
-        apart = tagged.where(is_hidden(F.col("path")) | (F.col("_copy") > 1)).select(
-            "path", "offset", "line", "read_at",
-            F.when(is_hidden(F.col("path")), F.lit("hidden")).otherwise(F.lit("repeated")).alias("reason"),
-        )
-        apart.write.mode("errorifexists").parquet(set_apart)
+    copies = F.row_number().over(Window.partitionBy("path", "offset").orderBy("read_at"))
+    tagged = lines.withColumn("_copy", copies)
+    apart = tagged.where(is_hidden(F.col("path")) | (F.col("_copy") > 1)).select(
+        "path", "offset", "line", "read_at",
+        F.when(is_hidden(F.col("path")), F.lit("hidden")).otherwise(F.lit("repeated")).alias("reason"),
+    )
+    apart.write.mode("errorifexists").parquet(set_apart or scratch_path(spark, "file-census-apart"))
     return census
 
 

@@ -144,10 +144,11 @@ def rank_all_score_runs(spark: SparkSession, data_dir: str, out: str | None = No
                         failed_out: str | None = None) -> DataFrame:
     """Rank every result folder at once; folders with a malformed line are set apart.
 
-    Returns ``folder, position, doc_id, score`` for the good folders.  With
-    ``out`` the ranking of each good folder is written to one file under
+    Returns ``folder, position, doc_id, score`` for the good folders.  The
+    ranking of each good folder is written to one file under
     ``out/folder=<folder>``, best first; failed folders with their first
-    malformed line go to ``failed_out``.
+    malformed line go to ``failed_out``.  Both default to new folders under
+    the shared checkpoint folder.
     """
     parsed = stored_src.parse_score_lines(stored_src.unique_lines(score_lines(spark, data_dir)))
     parsed = parsed.withColumn("folder", parent_folder(F.col("path")))
@@ -161,17 +162,16 @@ def rank_all_score_runs(spark: SparkSession, data_dir: str, out: str | None = No
     order = [F.col("score").desc(), F.col("doc_id").desc()]
     ranked = grouped_positions(good.select("folder", "doc_id", "score"), ["folder"], order)
     ranked = ranked.select("folder", "position", "doc_id", "score")
-    if out is not None:
-        lines = ranked.select(
-            "folder", "position", F.concat(F.col("doc_id"), F.lit("\t"), F.col("score").cast("string")).alias("value")
-        )
-        # One ranked file per folder, as the rank command writes: each folder
-        # goes whole to one task (folders spread over all tasks), which sorts
-        # it and writes it as a single file.
-        (lines.repartition("folder").sortWithinPartitions("folder", "position")
-         .select("folder", "value").write.mode("errorifexists").partitionBy("folder").text(out))
-    if failed_out is not None:
-        first_bad.write.mode("errorifexists").parquet(failed_out)
+    lines = ranked.select(
+        "folder", "position", F.concat(F.col("doc_id"), F.lit("\t"), F.col("score").cast("string")).alias("value")
+    )
+    # One ranked file per folder, as the rank command writes: each folder goes
+    # whole to one task (folders spread over all tasks), which sorts it and
+    # writes it as a single file.
+    (lines.repartition("folder").sortWithinPartitions("folder", "position")
+     .select("folder", "value").write.mode("errorifexists").partitionBy("folder")
+     .text(out or scratch_path(spark, "ranked-runs")))
+    first_bad.write.mode("errorifexists").parquet(failed_out or scratch_path(spark, "failed-runs"))
     return ranked
 
 
@@ -281,7 +281,8 @@ def batch_search_stored(spark: SparkSession, data_dir: str, rejected_out: str |
     """Answer every request against the stored folder it names.
 
     Returns ``query_id, doc_id, score, position``.  Matched lines with a
-    non-numeric weight are reported per request to ``rejected_out``.
+    non-numeric weight are reported per request to ``rejected_out`` (by
+    default a new folder under the shared checkpoint folder).
     """
     from lexica.plans.requests import request_sets
 
@@ -290,8 +291,8 @@ def batch_search_stored(spark: SparkSession, data_dir: str, rejected_out: str |
     rows = rows.withColumn("index_path", parent_folder(F.col("path")))
     numbered = search_ops.number_query_sets(sets, "index_path")
     scores = search_ops.batch_scores(rows, numbered, "value", index_key="index_path")
-    if rejected_out is not None:
-        set_terms = sets.select("query_id", "index_path", F.explode("query_terms").alias("term"))
-        bad = rows.where(F.col("value").isNull()).select("index_path", "term", "path", "line_no", "doc_id", "raw")
-        set_terms.join(bad, ["index_path", "term"]).write.mode("errorifexists").parquet(rejected_out)
+    set_terms = sets.select("query_id", "index_path", F.explode("query_terms").alias("term"))
+    bad = rows.where(F.col("value").isNull()).select("index_path", "term", "path", "line_no", "doc_id", "raw")
+    set_terms.join(bad, ["index_path", "term"]).write.mode("errorifexists").parquet(
+        rejected_out or scratch_path(spark, "stored-search-rejected"))
     return search_ops.rank_batch(scores, sets, numbered, index_key="index_path")
