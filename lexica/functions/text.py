@@ -67,3 +67,16 @@ def is_hidden(path: Column) -> Column:
     """A file is hidden when its base name starts with '_' or '.'."""
     name = base_name(path)
     return name.startswith("_") | name.startswith(".")
+
+
+def local_path(path: Column) -> Column:
+    """A file path without a ``file:`` scheme (other schemes are kept)."""
+    return F.regexp_replace(path, r"\Afile:(//)?", "")
+
+
+def decoded_path(uri: Column) -> Column:
+    """A URL-encoded file URI (as ``_metadata.file_path`` gives it) as a plain path.
+
+    '+' is literal in such URIs, so it is protected before decoding.
+    """
+    return local_path(F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B"))))

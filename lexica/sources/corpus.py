@@ -8,10 +8,10 @@ in different folders form one document.  Hidden files (base name starting with
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lexica.functions.text import base_name, is_hidden
+from lexica.functions.text import base_name, decoded_path, is_hidden, local_path
 
 
 # Inputs up to this size are de-duplicated by one shuffle of the lines, which
@@ -106,17 +106,13 @@ def read_text_corpus(spark, paths) -> DataFrame:
         paths = [paths]
     text = spark.read.text(list(paths))
     return text.select(
-        F.regexp_replace(F.col("_metadata.file_path"), r"\Afile:(//)?", "").alias("path"),
+        decoded_path(F.col("_metadata.file_path")).alias("path"),
         F.monotonically_increasing_id().alias("offset"),
         F.col("value").alias("line"),
         F.col("_metadata.file_modification_time").alias("read_at"),
     )
 
 
-def _local_path(path: Column) -> Column:
-    return F.regexp_replace(path, r"\Afile:(//)?", "")
-
-
 def list_text_files(spark, paths) -> DataFrame:
     """The listing of plain text files: ``path, size_bytes, modified_at, owner``.
 
@@ -132,12 +128,12 @@ def list_text_files(spark, paths) -> DataFrame:
         paths = [paths]
     scan = spark.read.format("binaryFile").load(list(paths))
     read = scan.select(
-        _local_path(F.col("path")).alias("path"),
+        local_path(F.col("path")).alias("path"),
         F.col("length").alias("size_bytes"),
         F.col("modificationTime").alias("modified_at"),
     )
     every = spark.createDataFrame([(name,) for name in scan.inputFiles()], "path string").select(
-        _local_path(F.col("path")).alias("path")
+        decoded_path(F.col("path")).alias("path")
     )
     skipped = [row["path"] for row in every.join(read, "path", "left_anti").collect()]
     empty = spark.createDataFrame(file_statuses(spark, skipped), "path string, size_bytes bigint, modified_at timestamp")

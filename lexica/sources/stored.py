@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lexica.functions.numbers import is_decimal, parse_decimal, parse_weight
-from lexica.functions.text import lower_term, parent_folder
+from lexica.functions.text import decoded_path, lower_term, parent_folder
 from lexica.sources.sinks import KEY_DELIMITER
 
 
@@ -151,7 +151,7 @@ def read_stored_files(spark, paths) -> DataFrame:
         paths = [paths]
     text = spark.read.text(list(paths))
     rows = text.select(
-        F.regexp_replace(F.col("_metadata.file_path"), r"\Afile:(//)?", "").alias("path"),
+        decoded_path(F.col("_metadata.file_path")).alias("path"),
         F.col("_metadata.file_block_start").alias("_piece"),
         F.monotonically_increasing_id().alias("_row"),
         F.col("value").alias("line"),
