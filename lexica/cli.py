@@ -1,10 +1,10 @@
 """The five text-folder commands, run as Spark jobs.
 
-    python -m lexica.cli wordcount <input>... --out <folder>
-    python -m lexica.cli tf        <input>... --out <folder>
-    python -m lexica.cli tfidf     <input>... --tf-out <folder> --out <folder>
-    python -m lexica.cli search    <index folder> --out <folder> <term>...
-    python -m lexica.cli rank      <scores folder> --out <folder>
+    python -m lexica wordcount <input>... --out <folder>
+    python -m lexica tf        <input>... --out <folder>
+    python -m lexica tfidf     <input>... --tf-out <folder> --out <folder>
+    python -m lexica search    <index folder> --out <folder> <term>...
+    python -m lexica rank      <scores folder> --out <folder>
 
 Inputs are files, folders or globs of plain text; one file is one document,
 named by its base name.  ``wordcount``, ``tf`` and ``tfidf`` write
@@ -69,7 +69,7 @@ def rank(spark: SparkSession, scores: str, out: str) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="python -m lexica.cli", description=__doc__.splitlines()[0])
+    parser = argparse.ArgumentParser(prog="python -m lexica", description=__doc__.splitlines()[0])
     commands = parser.add_subparsers(dest="command", required=True)
     for name in ("wordcount", "tf"):
         command = commands.add_parser(name)
@@ -107,6 +107,7 @@ def run(spark: SparkSession, argv) -> None:
 def main() -> None:
     from lexica.session import build_session
 
+    _parser().parse_args(sys.argv[1:])  # usage errors and --help need no Spark session
     spark = build_session(app_name="lexica")
     try:
         run(spark, sys.argv[1:])
