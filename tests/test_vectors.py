@@ -51,3 +51,19 @@ def test_unit_vectors_have_length_one(spark):
                                     "doc_id string, term string, tfidf double")
     rows = {(r["doc_id"], r["term"]): r["w"] for r in unit_vectors(weights).collect()}
     assert rows[("a", "x")] == pytest.approx(0.6) and rows[("b", "x")] == pytest.approx(1.0)
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_corpus_clusters_match_numpy(spark, data_root, scale):
+    import os
+
+    from lexica.plans import analysis, corpus
+
+    data_dir = os.path.join(data_root, scale)
+    if not os.path.isdir(data_dir):
+        pytest.skip(f"no {scale} tables")
+    docs = {}
+    for r in corpus.corpus_weights(spark, data_dir).select("doc_id", "term", "tfidf").collect():
+        docs.setdefault(r["doc_id"], {})[r["term"]] = r["tfidf"]
+    got = {r["doc_id"]: r["cluster"] for r in analysis.cluster_documents(spark, data_dir).collect()}
+    assert got == brute_kmeans(docs, 8)
