@@ -176,11 +176,13 @@ def pseudo_relevance_feedback(spark: SparkSession, data_dir: str, terms: Sequenc
     return search_ops.rank(search_ops.search(weights, expanded))
 
 
-def approx_distinct_terms(spark: SparkSession, data_dir: str, relative_sd: float = 0.004) -> DataFrame:
+def approx_distinct_terms(spark: SparkSession, data_dir: str, relative_sd: float = 0.006) -> DataFrame:
     """One row ``n_terms``: a HyperLogLog++ estimate of the distinct terms.
 
-    Each task keeps one fixed-size sketch; the default precision gives a
-    relative standard deviation of 0.4%, well inside a 2% error.
+    Each task keeps one fixed-size sketch.  The default asks for 0.6%, which
+    Spark rounds to 2**16 registers (a relative standard error of about
+    0.43%), so a 2% error lies beyond four standard errors.  Finer settings
+    double the registers per step and cost time without need.
     """
     tokens = doc_terms(corpus_plans.read_corpus(spark, data_dir))
     return tokens.agg(F.approx_count_distinct("term", relative_sd).cast("double").alias("n_terms"))
