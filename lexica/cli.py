@@ -25,9 +25,9 @@ from pyspark.sql import functions as F
 from lexica.functions.text import is_hidden
 from lexica.operators import search as search_ops
 from lexica.operators import weights as weight_ops
-from lexica.operators.ranking import fixed
 from lexica.sources import corpus as corpus_src
 from lexica.sources import stored as stored_src
+from lexica.session import fixed
 from lexica.sources.sinks import write_ranked, write_scores, write_term_table
 
 

@@ -17,18 +17,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lexica.session import checkpoint_dir
+from lexica.session import fixed
 
 MAX_TASK_ROWS = 2_000_000  # rows one task may sort for one group
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
 
-def fixed(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the shared checkpoint folder and continue from there."""
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def _range_positions(rows: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
     sorted_rows = fixed(rows.orderBy(*order))
     tagged = sorted_rows.withColumn("_pid", F.spark_partition_id()).withColumn(

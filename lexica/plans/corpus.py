@@ -15,7 +15,7 @@ from lexica.functions.joins import join_small
 from lexica.operators import search as search_ops
 from lexica.operators import weights as weight_ops
 from lexica.operators.tokenize import doc_terms, tokenize
-from lexica.session import checkpoint_dir, scratch_path
+from lexica.session import fixed, scratch_path
 from lexica.sources import corpus as corpus_src
 from lexica.sources.sinks import write_term_table
 from lexica.sources.tables import read_table
@@ -102,22 +102,16 @@ def term_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     return weight_ops.term_postings(corpus_tf(spark, data_dir))
 
 
-def _fixed(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the shared checkpoint folder and continue from there."""
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def doc_word_count_job(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Count terms per document and write ``term#####doc<TAB>cnt`` lines to ``out``."""
-    counts = _fixed(corpus_counts(spark, data_dir))
+    counts = fixed(corpus_counts(spark, data_dir))
     write_term_table(counts, out or scratch_path(spark, "wordcount"), "cnt")
     return counts
 
 
 def term_frequency_job(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Compute tf per (term, document) and write ``term#####doc<TAB>tf`` lines."""
-    tf = _fixed(corpus_tf(spark, data_dir))
+    tf = fixed(corpus_tf(spark, data_dir))
     write_term_table(tf, out or scratch_path(spark, "tf"), "tf")
     return tf
 
@@ -131,7 +125,7 @@ def tfidf_index_job(spark: SparkSession, data_dir: str, tf_out: str | None = Non
     folder, written, and only then weighted and written as the index.
     """
     n_docs = n_docs_of(spark, data_dir)
-    tf = _fixed(corpus_tf(spark, data_dir))
+    tf = fixed(corpus_tf(spark, data_dir))
     write_term_table(tf, tf_out or scratch_path(spark, "tf"), "tf")
     weights = weight_ops.tfidf_weights(tf, n_docs)
     write_term_table(weights, index_out or scratch_path(spark, "tfidf"), "tfidf")
@@ -149,7 +143,7 @@ def build_index_table(spark: SparkSession, data_dir: str, store: str | None = No
 
     store = store or scratch_path(spark, "index-store")
     n_docs = n_docs_of(spark, data_dir)
-    tf = _fixed(corpus_tf(spark, data_dir))
+    tf = fixed(corpus_tf(spark, data_dir))
     return write_index_store(tf, n_docs, store)
 
 

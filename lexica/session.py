@@ -61,6 +61,16 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
+def fixed(df):
+    """Write ``df`` to the shared checkpoint folder and continue from there.
+
+    Later passes then read the same rows (even after a lost executor), and the
+    lineage behind them is cut.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, not yet existing folder under the shared checkpoint folder."""
     root = checkpoint_dir(spark)
