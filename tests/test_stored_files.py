@@ -48,3 +48,23 @@ def test_scores_round_trip(spark, out_dir):
     for r in back.collect():
         per_file.setdefault(r["path"], []).append(r["line_no"])
     assert all(sorted(n) == list(range(1, len(n) + 1)) for n in per_file.values())
+
+
+def test_glob_over_run_folders(spark, out_dir):
+    for run in ("run-a", "run-b"):
+        folder = os.path.join(out_dir, "store", run, "tfidf")
+        os.makedirs(folder)
+        for part in range(2):
+            with open(os.path.join(folder, f"part-r-0000{part}"), "w", encoding="utf-8") as handle:
+                handle.write("\n".join(f"t{i}#####{run}-{part}\t{i}.5" for i in range(3)) + "\n")
+    rows = read_stored_files(spark, os.path.join(out_dir, "store", "run-*", "tfidf")).collect()
+    by_file = {}
+    for r in rows:
+        by_file.setdefault(r["path"], []).append((r["line_no"], r["line"]))
+    assert len(by_file) == 4
+    for path, lines in by_file.items():
+        run, part = path.split("/")[-3], path[-1]
+        assert sorted(lines) == [(i + 1, f"t{i}#####{run}-{part}\t{i}.5") for i in range(3)]
+    parsed = read_term_table(read_stored_files(spark, os.path.join(out_dir, "store", "run-*", "tfidf")),
+                             os.path.join(out_dir, "store", "run-b", "tfidf"))
+    assert sorted(r["doc_id"] for r in parsed.collect()) == sorted(["run-b-0"] * 3 + ["run-b-1"] * 3)
