@@ -121,3 +121,22 @@ def test_numeric_document_ids(spark):
     assert got == want
     approx = approx_similar_documents(weights, 3, dims=256, candidates=29, block_docs=8).collect()
     assert {(r["doc_id"], r["neighbor"]) for r in approx} == {(a, b) for a, ns in want.items() for b in ns}
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_corpus_approx_recall(spark, data_root, scale):
+    import os
+
+    from lexica.plans import analysis
+
+    data_dir = os.path.join(data_root, scale)
+    if not os.path.isdir(data_dir):
+        pytest.skip(f"no {scale} tables")
+    exact = {(r["doc_id"], r["neighbor"]): r["cosine"] for r in analysis.similar_documents(spark, data_dir).collect()}
+    approx = analysis.approx_similar_documents(spark, data_dir).collect()
+    found = {(r["doc_id"], r["neighbor"]) for r in approx}
+    assert len(found & set(exact)) >= 0.9 * len(exact)
+    for r in approx:
+        pair = (r["doc_id"], r["neighbor"])
+        if pair in exact:
+            assert r["cosine"] == pytest.approx(exact[pair], abs=1e-9)
