@@ -4,7 +4,8 @@ The package turns corpus text into word counts, log-scaled term frequencies,
 document frequencies and TF-IDF weights, stores reusable indexes, and answers
 multi-term queries with documents ranked by summed weight.  Every step is a
 DataFrame-to-DataFrame function built from Spark's own expressions, so Catalyst
-plans, prunes and distributes the work.
+plans, prunes and distributes the work; only the block-by-block matrix products
+of document similarity run as NumPy inside Arrow-batched ``applyInPandas`` tasks.
 
 Layout:
 
@@ -14,6 +15,7 @@ Layout:
   statistics, sketches).
 - ``plans``: whole jobs over a folder of project tables, each ``(spark, data_dir)``.
 - ``streaming``: Structured Streaming versions of the indexing and request jobs.
+- ``cli``: the word count, tf, index, search and rank commands over text folders.
 """
 
 __version__ = "0.1.0"
