@@ -24,6 +24,8 @@ def test_key_plan_equals_shuffle_plan(spark, data_root, scale):
     by_shuffle = visible_lines(lines)
     by_keys = visible_lines(lines, shuffle_lines_bytes=-1)
     assert lines_of(by_keys) == lines_of(by_shuffle)
+    with_time = visible_lines(lines, "read_at", shuffle_lines_bytes=-1)
+    assert lines_of(with_time) == lines_of(visible_lines(lines, "read_at"))
     assert by_keys.count() == lines.where("NOT (substring_index(path, '/', -1) RLIKE '^[_.]')") \
         .select("path", "offset").distinct().count()
 
