@@ -28,7 +28,6 @@ import json
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexica.functions.text import is_hidden
 from lexica.operators import weights as weight_ops
 from lexica.sources import corpus as corpus_src
 from lexica.sources.files import list_names, read_marker, write_marker

@@ -4,13 +4,12 @@ import datetime as dt
 import json
 import os
 
-import pytest
 from pyspark.sql import functions as F
 
 from lexica.operators import weights as W
 from lexica.plans import incremental as I
 from lexica.sources import corpus as C
-from lexica.sources.tables import CORPUS_FILES, CORPUS_LINES
+from lexica.sources.tables import CORPUS_LINES
 
 T0 = dt.datetime(2026, 1, 5)
 

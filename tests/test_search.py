@@ -1,6 +1,5 @@
 """Searching and ranking, including known scores for a small eight-document corpus."""
 
-import math
 
 import pytest
 from pyspark.sql import functions as F
