@@ -189,11 +189,17 @@ def approx_distinct_terms(spark: SparkSession, data_dir: str, relative_sd: float
 
 
 def approx_top_document_frequency(spark: SparkSession, data_dir: str, k: int = 100,
-                                  tracked: int = 100_000) -> DataFrame:
+                                  tracked: int = 1_000_000) -> DataFrame:
     """``term, df_estimate`` for the k terms held by the most documents.
 
     Each (term, document) pair is counted once, then a frequent-items sketch
-    tracking ``tracked`` items per task finds the heaviest terms.
+    tracking up to ``tracked`` items per task finds the heaviest terms.  Counts
+    are exact while a task sees fewer distinct terms than that; beyond it the
+    error grows with the pairs seen divided by ``tracked``, so the largest
+    setting keeps df estimates within a fraction of a percent of the documents
+    for corpora averaging up to about a thousand distinct terms a document.
+    The sketch's table grows with the terms actually seen, so a large setting
+    costs nothing on small inputs.
     """
     pairs = corpus_plans.corpus_counts(spark, data_dir).select("term")
     top = pairs.agg(F.expr(f"approx_top_k(term, {int(k)}, {int(tracked)})").alias("top"))
