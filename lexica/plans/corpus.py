@@ -76,7 +76,11 @@ def tokenize_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def corpus_size(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row ``n_docs``."""
+    """One row ``n_docs``: the corpus size N that idf divides by.
+
+    N counts the visible files of the listing or the lines, empty files
+    included, so a file without words still lowers every term's share.
+    """
     return corpus_src.corpus_size(corpus_files(spark, data_dir), corpus_lines(spark, data_dir))
 
 
@@ -92,7 +96,11 @@ def inverse_document_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def term_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``term, df, cf, idf``."""
+    """``term, df, cf, idf``: the vocabulary described.
+
+    For every term: the documents holding it, its total occurrences in the
+    corpus and its inverse document frequency.
+    """
     n_docs = n_docs_of(spark, data_dir)
     return weight_ops.term_statistics(corpus_counts(spark, data_dir), n_docs)
 

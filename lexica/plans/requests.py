@@ -50,7 +50,11 @@ def most_requested_index(spark: SparkSession, data_dir: str) -> str | None:
 
 
 def normalized_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``query_id, submitted_at, index_path, query_terms``."""
+    """``query_id, submitted_at, index_path, query_terms``: each request as searched.
+
+    Every request once, its terms reduced to the lower-cased, de-duplicated
+    query set that the search jobs use (terms are never split or trimmed).
+    """
     return request_sets(spark, data_dir)
 
 
