@@ -157,9 +157,9 @@ def pseudo_relevance_feedback(spark: SparkSession, data_dir: str, terms: Sequenc
                               feedback_docs: int = 3, feedback_terms: int = 5) -> DataFrame:
     """Search twice: expand the query with the top terms of its best documents.
 
-    Round 1 ranks the corpus for ``terms``.  The ``feedback_terms`` heaviest
+    The first search ranks the corpus for ``terms``.  The ``feedback_terms`` heaviest
     terms of each of the ``feedback_docs`` best documents join the query set,
-    and round 2 ranks again.  Returns ``doc_id, score, position``.
+    and the second search ranks again.  Returns ``doc_id, score, position``.
     """
     if terms is None:
         terms = corpus_plans.popular_query(spark, data_dir)
