@@ -140,3 +140,21 @@ def test_corpus_approx_recall(spark, data_root, scale):
         pair = (r["doc_id"], r["neighbor"])
         if pair in exact:
             assert r["cosine"] == pytest.approx(exact[pair], abs=1e-9)
+
+
+def test_corpus_similarity_laws(spark, data_root):
+    import os
+
+    from lexica.plans import analysis
+
+    rows = analysis.similar_documents(spark, os.path.join(data_root, "sf0.001")).collect()
+    ranks = {}
+    cos = {}
+    for r in rows:
+        ranks.setdefault(r["doc_id"], []).append(r["rank"])
+        cos[(r["doc_id"], r["neighbor"])] = r["cosine"]
+        assert r["doc_id"] != r["neighbor"] and 0 < r["cosine"] <= 1 + 1e-12
+    assert all(sorted(v) == list(range(1, len(v) + 1)) and len(v) <= 5 for v in ranks.values())
+    for (a, b), c in cos.items():
+        if (b, a) in cos:
+            assert cos[(b, a)] == pytest.approx(c, abs=1e-12)
