@@ -56,8 +56,8 @@ def grouped_positions(df: DataFrame, groups: Sequence[str], order: Sequence[Colu
     """Add a 1-based ``name`` column ranking rows within each group.
 
     Groups of more than ``max_task_rows`` rows (at most total / max_task_rows
-    of them, so their keys are few) are numbered by the range-partitioned
-    path, one after another; all other groups by a window partitioned by group.
+    of them, so their keys are few) are numbered together by one
+    range-partitioned sort; all other groups by a window partitioned by group.
     """
     rows = fixed(df)
     big = rows.groupBy(*groups).count().where(F.col("count") > max_task_rows).select(*groups).collect()
@@ -66,14 +66,32 @@ def grouped_positions(df: DataFrame, groups: Sequence[str], order: Sequence[Colu
         return rows.withColumn(name, F.row_number().over(window).cast("bigint"))
     key = F.struct(*groups)
     big_keys = [F.struct(*[F.lit(r[g]) for g in groups]) for r in big]
-    small = rows.where(~key.isin(*big_keys))
-    parts = [small.withColumn(name, F.row_number().over(window).cast("bigint"))]
-    for one in big_keys:
-        parts.append(_range_positions(rows.where(key == one), order, name))
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    small = rows.where(~key.isin(*big_keys)).withColumn(name, F.row_number().over(window).cast("bigint"))
+    large = _grouped_range_positions(rows.where(key.isin(*big_keys)), groups, order, name)
+    return small.unionByName(large)
+
+
+def _grouped_range_positions(rows: DataFrame, groups: Sequence[str], order: Sequence[Column],
+                             name: str) -> DataFrame:
+    """Number rows within their groups by one sort over (groups, order) across many tasks.
+
+    After the range-partitioned sort, every partition holds consecutive
+    pieces of one or more groups.  Each piece is counted (one row per
+    partition and group, so at most partitions + groups rows); a row's
+    position is the rows of its group in earlier partitions plus its place
+    within its own piece.
+    """
+    from lexica.functions.joins import join_small
+
+    sorted_rows = fixed(rows.orderBy(*[F.col(g).asc() for g in groups], *order))
+    local = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << _ROW_BITS) - 1))
+    tagged = sorted_rows.withColumn("_pid", F.spark_partition_id()).withColumn("_local", local)
+    pieces = tagged.groupBy("_pid", *groups).agg(F.count("*").alias("_n"), F.min("_local").alias("_first"))
+    earlier = Window.partitionBy(*groups).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    starts = pieces.select("_pid", *groups, "_first", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    numbered = join_small(tagged, starts, ["_pid", *groups])
+    position = (F.col("_before") + (F.col("_local") - F.col("_first")) + 1).cast("bigint")
+    return numbered.withColumn(name, position).drop("_pid", "_local", "_first", "_before")
 
 
 def top_k_per_group(df: DataFrame, groups: Sequence[str], order: Sequence[Column], k: int,
