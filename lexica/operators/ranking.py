@@ -6,8 +6,9 @@ most ``max_task_rows`` rows is numbered with ``row_number()`` over a window,
 which sorts it inside one task.  A larger group is range-partitioned by its
 sort keys over many tasks; each partition is counted (one small row per
 partition), and every row's position is its index inside its partition plus
-the rows of the partitions before it.  So a hot group costs many tasks, not
-one, and the work per task stays bounded.
+the rows of the partitions before it; all such groups of a grouped ranking
+share one sort.  So a hot group costs many tasks, not one, and the work per
+task stays bounded.
 """
 
 from __future__ import annotations
