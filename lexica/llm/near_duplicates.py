@@ -168,35 +168,37 @@ class SignatureTree:
             stack.extend(pairs)
 
 
-def linked_sets(sets: DataFrame, similarity: int) -> DataFrame:
-    """Links (a, b) that connect all similar sets of each cluster.
+def cluster_tasks(candidates: DataFrame, similarity: int) -> DataFrame:
+    """Add ``tasks`` to ``candidates`` (cluster, set_id, n_shingles): those in which a set is compared, each a name and a side.
 
-    ``sets`` has the columns cluster, set_id, n_shingles and shingles (binary).
+    A small cluster is one task.  A large one is split by size and set_id into
+    blocks; each two blocks whose sizes allow links are the sides of a task.
     """
     # Sets of similar sizes differ by at most one size class.
-    width = float(np.log(101 / similarity))
-    size_class = F.floor(F.log("n_shingles") / width).cast("int")
-    classes = sets.groupBy("cluster", size_class.alias("size_class")).agg(F.sum("n_shingles").alias("shingles"))
-    totals = classes.groupBy("cluster").agg(F.sum("shingles").alias("total"))
-    split = totals.where(F.col("total") > BLOCK_SHINGLES).select("cluster")
-    blocks = classes.join(split, "cluster").withColumn("parts", F.ceil(F.col("shingles") / BLOCK_SHINGLES).cast("int"))
-    blocks = stored(blocks.select("cluster", "size_class", "parts"), "blocks")
-
-    whole = sets.join(blocks.select("cluster").distinct(), "cluster", "left_anti").withColumns({"task": F.lit(""), "side": F.lit(0)})
-    placed = sets.withColumn("size_class", size_class).join(blocks, ["cluster", "size_class"]).withColumn(
-        "part", F.pmod("set_id", "parts").cast("int")
-    ).drop("parts")
+    size_class = F.floor(F.log("n_shingles") / float(np.log(101 / similarity))).cast("int")
+    candidates = candidates.withColumn("size_class", size_class)
+    classes = candidates.groupBy("cluster", "size_class").agg(F.sum("n_shingles").alias("shingles"))
+    large = classes.groupBy("cluster").agg(F.sum("shingles").alias("total")).where(F.col("total") > BLOCK_SHINGLES).select("cluster")
+    parts = F.ceil(F.col("shingles") / BLOCK_SHINGLES).cast("int")
+    blocks = stored(classes.join(large, "cluster").select("cluster", "size_class", parts.alias("parts")), "blocks")
+
     every = blocks.select("cluster", "size_class", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
-    block = F.struct("size_class", "part").alias("block")
-    one, other = every.select("cluster", block), every.select("cluster", block.alias("other"))
-    pairs = one.join(other, "cluster").where("other.size_class - block.size_class in (0, 1) and block <= other")
-    name = F.concat_ws("-", "block.size_class", "block.part", "other.size_class", "other.part")
-    sides = pairs.select("cluster", name.alias("task"), F.explode(F.array(
-        F.struct("block.*", F.lit(0).alias("side")),
-        F.when(F.col("block") != F.col("other"), F.struct("other.*", F.lit(1).alias("side"))),
-    )).alias("place")).where("place is not null").select("cluster", "task", "place.*")
-    shared = placed.join(sides, ["cluster", "size_class", "part"])
-    columns = ["cluster", "task", "side", "set_id", "shingles"]
+    block = F.struct("size_class", "part")
+    pairs = every.select("cluster", block.alias("one")).join(every.select("cluster", block.alias("other")), "cluster")
+    pairs = pairs.where("other.size_class - one.size_class in (0, 1) and one <= other")
+    name = F.concat_ws("-", "one.size_class", "one.part", "other.size_class", "other.part")
+    sides = pairs.select("cluster", name.alias("task"), F.explode(F.array_distinct(F.array(
+        F.struct("one.*", F.lit(0).alias("side")), F.struct("other.*", (F.col("one") != F.col("other")).cast("int").alias("side"))
+    ))).alias("block"))
+    tasks = sides.groupBy("cluster", "block.size_class", "block.part").agg(F.collect_list(F.struct("task", "block.side")).alias("tasks"))
+
+    split = candidates.join(blocks, ["cluster", "size_class"], "left").withColumn("part", F.pmod("set_id", "parts").cast("int"))
+    whole = F.array(F.struct(F.lit("").alias("task"), F.lit(0).alias("side")))
+    return split.join(tasks, ["cluster", "size_class", "part"], "left").withColumn("tasks", F.coalesce("tasks", whole))
+
+
+def linked_sets(sets: DataFrame, similarity: int) -> DataFrame:
+    """Links (a, b) that connect all similar sets of each task; ``sets`` has cluster, task, side, set_id and shingles."""
 
     def search(table: pa.Table) -> pa.Table:
         ids, sides = table["set_id"].to_numpy(), table["side"].to_numpy()
@@ -212,7 +214,7 @@ def linked_sets(sets: DataFrame, similarity: int) -> DataFrame:
         ids = ids[order]
         return pa.table({"a": ids, "b": ids[tree.parts]})
 
-    return whole.select(columns).unionByName(shared.select(columns)).groupBy("cluster", "task").applyInArrow(search, "a bigint, b bigint")
+    return sets.groupBy("cluster", "task").applyInArrow(search, "a bigint, b bigint").where("a != b")
 
 
 def document_groups(docs: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
@@ -224,23 +226,23 @@ def document_groups(docs: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
     documents = document_sets(docs, similarity)
     rare = documents.where("set_id is not null").select("set_id", F.explode("rare").alias("shingle"))
     hubs = rare.groupBy("shingle").agg(F.min("set_id").alias("hub"), F.max("set_id").alias("last")).where("hub < last")
-    candidates = rare.join(hubs.select("shingle", "hub"), "shingle").select(F.col("set_id").alias("a"), F.col("hub").alias("b"))
-    clusters = connected_components(candidates)
+    hubs = stored(hubs.select("shingle", "hub"), "shared-shingles")
+    clusters = connected_components(join_small(rare, hubs, "shingle").select(F.col("set_id").alias("a"), F.col("hub").alias("b")))
 
     # The full sets of candidates come from one document for each, whose text is read again.
-    chosen = documents.join(clusters, F.col("set_id") == F.col("node")).groupBy("set_id", F.col("component").alias("cluster")).agg(
+    chosen = documents.join(clusters, F.col("set_id") == F.col("node")).groupBy("set_id", "n_shingles", F.col("component").alias("cluster")).agg(
         F.min("key").alias("key")
     )
+    chosen = stored(cluster_tasks(stored(chosen, "candidates"), similarity), "cluster-tasks")
 
     @F.arrow_udf("binary")
     def shingles(texts: pa.Array) -> pa.Array:
         return pa.array([x.tobytes() for x in shingle_sets(texts)], pa.binary())
 
-    texts = join_small(docs.select(_document_key().alias("key"), "text"), stored(chosen, "candidates"), "key")
-    sets = texts.select("cluster", "set_id", shingles("text").alias("shingles")).dropDuplicates(["set_id"])
-    sets = stored(sets.withColumn("n_shingles", F.octet_length("shingles") / 8), "shingle-sets")
+    texts = join_small(docs.select(_document_key().alias("key"), "text"), chosen.select("key", "cluster", "set_id", "tasks"), "key")
+    sets = texts.select("cluster", "set_id", "tasks", shingles("text").alias("shingles"))
+    sets = sets.select("cluster", "set_id", "shingles", F.inline("tasks"))
     linked = connected_components(linked_sets(sets, similarity))
-
     return documents.join(linked, F.col("set_id") == F.col("node"), "left").select(
         "key", "doc_id", "n_shingles", F.coalesce("component", "set_id").alias("group")
     )
