@@ -1,9 +1,10 @@
 """Documents linked by the Jaccard similarity of their word shingles, exactly.
 
 1. Documents with equal shingle sets form one class; from here on a class is one row.
-2. Two similar sets always share one of the first shingles of each, in any order
-   of all shingles.  With rare shingles first, hardly any other sets share one.
-   Sets that do, directly or through others, form a candidate cluster.
+2. In any order of all shingles, two similar sets share several of the first
+   shingles of each.  So a set that shares fewer of its own with any other sets
+   is alone.  Without these sets others share less, and some of them drop out
+   too.  What is left forms candidate clusters of sets that share a shingle.
 3. Each cluster is searched by a signature tree.  A node holds the OR of its
    sets' bitmaps and their range of sizes, which bound the overlap of any set of
    one node with any of another.  Two nodes are compared part by part only while
@@ -29,8 +30,11 @@ from lexica.llm.words import chunks, mixed, word_hashes, word_spans
 
 SHINGLE_WORDS = 5
 SIMILARITY = 80  # percent of the union that two linked sets share at least
-COUNTERS = 1 << 18  # approximate shingle frequencies; they order shingles and never decide a link
+COUNTERS = 1 << 20  # approximate shingle frequencies; they order shingles and never decide a link
+COMMON = 5  # percent of a set's size: the first shingles that it has in common with any similar set
+PEELINGS = 2  # times that sets with too few shared shingles drop out
 BLOCK_SHINGLES = 1 << 20  # of a cluster that one block holds, 8 MB
+MAX_HUBS = 500_000  # shared shingles that are sent to every executor; more are joined by a shuffle
 PLACES = np.random.default_rng(7).integers(1, 1 << 62, SHINGLE_WORDS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -66,13 +70,13 @@ def shingle_counts(docs: DataFrame) -> np.ndarray:
     """About how many documents hold each shingle, by the first bits of its hash."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(COUNTERS, np.int64)
+        counts = np.zeros(COUNTERS, np.int32)
         for batch in batches:
             for shingles in shingle_sets(batch["text"]):
                 np.add.at(counts, _counter(shingles), 1)
         yield pieces(counts, 64)
 
-    return summed(docs.select("text").mapInArrow(count, "piece int, numbers binary"), "int64", COUNTERS)
+    return summed(docs.select("text").mapInArrow(count, "piece int, numbers binary"), "int32", COUNTERS)
 
 
 def _long_lists(arrays: list[np.ndarray]) -> pa.ListArray:
@@ -88,9 +92,9 @@ def document_sets(docs: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
     """``key, doc_id, n_shingles, set_id, rare`` for each of ``docs`` (doc_id, text).
 
     ``set_id`` is equal for equal sets and null without words.  ``rare`` holds the
-    rarest shingles, as many as it takes to share one with every similar set.
+    rarest shingles, as many as it takes to share ``COMMON`` percent of its size with every similar set.
     """
-    counts = docs.sparkSession.sparkContext.broadcast(shingle_counts(docs).astype(np.int32))
+    counts = docs.sparkSession.sparkContext.broadcast(shingle_counts(docs))
 
     @F.arrow_udf("struct<n_shingles: bigint, set_id: bigint, rare: array<bigint>>")
     def summarize(texts: pa.Array) -> pa.Array:
@@ -98,7 +102,8 @@ def document_sets(docs: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
         for shingles in shingle_sets(texts):
             sizes.append(len(shingles))
             ids.append(int(mixed(mixed(shingles).sum(keepdims=True)).view(np.int64)[0]) if len(shingles) else None)
-            needed = len(shingles) - -(-similarity * len(shingles) // 100) + 1 if len(shingles) else 0
+            different = len(shingles) - -(-similarity * len(shingles) // 100)  # at most, from a similar set
+            needed = different + max(1, len(shingles) * COMMON // 100)
             order = np.argsort(counts.value[_counter(shingles)], kind="stable")  # ties: by hash
             rare.append(shingles[order[:needed]])
         return pa.StructArray.from_arrays(
@@ -168,6 +173,25 @@ class SignatureTree:
             stack.extend(pairs)
 
 
+def candidate_links(sets: DataFrame, similarity: int) -> DataFrame:
+    """Links (a, b) that connect every two similar sets, and few others.
+
+    ``sets`` has set_id, n_shingles and ``rare``.  Each shared shingle links its sets to the smallest of them.
+    """
+    # A similar set may be smaller and so have fewer first shingles in common.
+    least = F.greatest(F.lit(1), F.floor(F.col("n_shingles") * (similarity * COMMON / 10000) - 1e-6))
+    links = sets.select("set_id", least.alias("least"), F.explode("rare").alias("shingle"))
+    for _ in range(PEELINGS):
+        hubs = links.groupBy("shingle").agg(F.min("set_id").alias("hub"), F.max("set_id").alias("last"))
+        hubs = stored(hubs.where("hub < last").select("shingle", "hub"), "shared-shingles")
+        shared = stored(join_small(links, hubs, "shingle", max_rows=MAX_HUBS).distinct(), "shared-links")
+        enough = shared.groupBy("set_id").agg(F.count("*").alias("n"), F.first("least").alias("least")).where("n >= least")
+        links = shared.join(enough.select("set_id"), "set_id", "left_semi").drop("hub")
+    # The smallest set may have dropped out, so it is looked up among the remaining ones.
+    hubs = links.groupBy("shingle").agg(F.min("set_id").alias("b"))
+    return links.join(hubs, "shingle").select(F.col("set_id").alias("a"), "b")
+
+
 def cluster_tasks(candidates: DataFrame, similarity: int) -> DataFrame:
     """Add ``tasks`` to ``candidates`` (cluster, set_id, n_shingles): those in which a set is compared, each a name and a side.
 
@@ -224,10 +248,7 @@ def document_groups(docs: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
     documents that links connect, and null without words.
     """
     documents = document_sets(docs, similarity)
-    rare = documents.where("set_id is not null").select("set_id", F.explode("rare").alias("shingle"))
-    hubs = rare.groupBy("shingle").agg(F.min("set_id").alias("hub"), F.max("set_id").alias("last")).where("hub < last")
-    hubs = stored(hubs.select("shingle", "hub"), "shared-shingles")
-    clusters = connected_components(join_small(rare, hubs, "shingle").select(F.col("set_id").alias("a"), F.col("hub").alias("b")))
+    clusters = connected_components(candidate_links(documents.where("set_id is not null"), similarity))
 
     # The full sets of candidates come from one document for each, whose text is read again.
     chosen = documents.join(clusters, F.col("set_id") == F.col("node")).groupBy("set_id", "n_shingles", F.col("component").alias("cluster")).agg(
