@@ -34,7 +34,6 @@ COUNTERS = 1 << 20  # approximate shingle frequencies; they order shingles and n
 COMMON = 5  # percent of a set's size: the first shingles that it has in common with any similar set
 PEELINGS = 2  # times that sets with too few shared shingles drop out
 BLOCK_SHINGLES = 1 << 20  # of a cluster that one block holds, 8 MB
-MAX_HUBS = 500_000  # shared shingles that are sent to every executor; more are joined by a shuffle
 PLACES = np.random.default_rng(7).integers(1, 1 << 62, SHINGLE_WORDS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -184,7 +183,7 @@ def candidate_links(sets: DataFrame, similarity: int) -> DataFrame:
     for _ in range(PEELINGS):
         hubs = links.groupBy("shingle").agg(F.min("set_id").alias("hub"), F.max("set_id").alias("last"))
         hubs = stored(hubs.where("hub < last").select("shingle", "hub"), "shared-shingles")
-        shared = stored(join_small(links, hubs, "shingle", max_rows=MAX_HUBS).distinct(), "shared-links")
+        shared = stored(links.join(hubs, "shingle").distinct(), "shared-links")
         enough = shared.groupBy("set_id").agg(F.count("*").alias("n"), F.first("least").alias("least")).where("n >= least")
         links = shared.join(enough.select("set_id"), "set_id", "left_semi").drop("hub")
     # The smallest set may have dropped out, so it is looked up among the remaining ones.
