@@ -3,7 +3,7 @@
     python -m lexica wordcount <input>... --out <folder>
     python -m lexica tf        <input>... --out <folder>
     python -m lexica tfidf     <input>... --tf-out <folder> --out <folder>
-    python -m lexica search    <index folder> --out <folder> <term>...
+    python -m lexica search    <index folder> --out <folder> [--rejected-out <folder>] <term>...
     python -m lexica rank      <scores folder> --out <folder>
 
 Inputs are files, folders or globs of plain text; one file is one document,
@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from lexica.functions.text import is_hidden
 from lexica.operators import search as search_ops
 from lexica.operators import weights as weight_ops
+from lexica.operators.ranking import global_positions
 from lexica.sources import corpus as corpus_src
 from lexica.sources import stored as stored_src
 from lexica.session import fixed
@@ -54,18 +55,25 @@ def tfidf(spark: SparkSession, inputs, tf_out: str, out: str) -> None:
     write_term_table(weight_ops.tfidf_weights(tf, max(n_docs, 1)), out, "tfidf")
 
 
-def search(spark: SparkSession, index: str, terms, out: str) -> None:
-    """Write ``doc<TAB>score`` for the documents holding any query term."""
+def search(spark: SparkSession, index: str, terms, out: str, rejected_out: str | None = None) -> None:
+    """Write ``doc<TAB>score`` for the documents holding any query term.
+
+    Matched lines whose weight is not a number add nothing; they are written to
+    ``rejected_out`` as ``doc<TAB>weight`` lines when it is given.
+    """
     rows = stored_src.read_term_table(stored_src.read_stored_files(spark, index))
     weights = rows.select("term", "doc_id", F.col("value").alias("tfidf"))
     write_scores(search_ops.search(weights, list(terms)), out)
+    if rejected_out:
+        rejected = search_ops.match_terms(rows.where(F.col("value").isNull()), list(terms), "raw")
+        rejected.select(F.concat_ws("\t", "doc_id", F.coalesce("raw", F.lit("")))).write.text(rejected_out)
 
 
 def rank(spark: SparkSession, scores: str, out: str) -> None:
     """Write one stored search result, best score first (ties by name, descending)."""
     parsed = stored_src.checked_scores(stored_src.read_stored_files(spark, scores))
-    ranked = search_ops.rank(parsed.select("doc_id", "score"))
-    write_ranked(ranked, out)
+    order = [F.col("score").desc(), F.col("doc_id").desc()]  # the full score, not a rounded one
+    write_ranked(global_positions(parsed.select("doc_id", "score"), order), out)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -83,6 +91,7 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("index")
     command.add_argument("terms", nargs="*")
     command.add_argument("--out", required=True)
+    command.add_argument("--rejected-out")
     command = commands.add_parser("rank")
     command.add_argument("scores")
     command.add_argument("--out", required=True)
@@ -99,7 +108,7 @@ def run(spark: SparkSession, argv) -> None:
     elif args.command == "tfidf":
         tfidf(spark, args.inputs, args.tf_out, args.out)
     elif args.command == "search":
-        search(spark, args.index, args.terms, args.out)
+        search(spark, args.index, args.terms, args.out, args.rejected_out)
     else:
         rank(spark, args.scores, args.out)
 

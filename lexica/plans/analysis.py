@@ -188,24 +188,15 @@ def approx_distinct_terms(spark: SparkSession, data_dir: str, relative_sd: float
     return tokens.agg(F.approx_count_distinct("term", relative_sd).cast("double").alias("n_terms"))
 
 
-def approx_top_document_frequency(spark: SparkSession, data_dir: str, k: int = 100,
-                                  tracked: int = 1_000_000) -> DataFrame:
+def approx_top_document_frequency(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
     """``term, df_estimate`` for the k terms held by the most documents.
 
-    Each (term, document) pair is counted once, then a frequent-items sketch
-    tracking up to ``tracked`` items per task finds the heaviest terms.  Counts
-    are exact while a task sees fewer distinct terms than that; beyond it the
-    error grows with the pairs seen divided by ``tracked``, so the largest
-    setting keeps df estimates within a fraction of a percent of the documents
-    for corpora averaging up to about a thousand distinct terms a document.
-    The sketch's table grows with the terms actually seen, so a large setting
-    costs nothing on small inputs.
+    Counting partially before the shuffle leaves one row per term and task, so
+    the frequencies are exact at every size; each task then offers only its k
+    largest.  Equal frequencies are ordered by term.
     """
-    pairs = corpus_plans.corpus_counts(spark, data_dir).select("term")
-    top = pairs.agg(F.expr(f"approx_top_k(term, {int(k)}, {int(tracked)})").alias("top"))
-    return top.select(F.explode("top").alias("t")).select(
-        F.col("t.item").alias("term"), F.col("t.count").cast("bigint").alias("df_estimate")
-    )
+    frequencies = corpus_plans.document_frequency(spark, data_dir).select("term", F.col("df").alias("df_estimate"))
+    return frequencies.orderBy(F.desc("df_estimate"), "term").limit(k)
 
 
 def approx_document_length_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10_000) -> DataFrame:

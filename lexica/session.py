@@ -43,7 +43,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session.
 
     Uses the folder the cluster names in ``spark.checkpoint.dir``.  Only when
-    none is set (a local run or a test) is a fresh local folder created and set.
+    none is set in a local run or a test is a fresh local folder created and set;
+    on a cluster the executors would not share it, so that is an error.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -56,6 +57,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
         except Exception:
             named = None
     if not named:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         named = tempfile.mkdtemp(prefix="lexica-checkpoint-")
     sc.setCheckpointDir(named)
     return sc.getCheckpointDir()

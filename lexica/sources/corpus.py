@@ -14,58 +14,16 @@ from pyspark.sql import functions as F
 from lexica.functions.text import base_name, decoded_path, is_hidden, local_path
 
 
-# Inputs up to this size are de-duplicated by one shuffle of the lines, which
-# also spreads a table stored as a single row group over all cores.  Larger
-# inputs shuffle only 16-byte line keys, plus the lines of re-delivered files.
-SHUFFLE_LINES_BYTES = 1 << 30
-# Re-delivered files whose path hashes may be broadcast to every task.
-MAX_REDELIVERED_FILES = 1_000_000
-
-
-def visible_lines(lines: DataFrame, *extra: str, shuffle_lines_bytes: int = SHUFFLE_LINES_BYTES) -> DataFrame:
+def visible_lines(lines: DataFrame, *extra: str) -> DataFrame:
     """Lines of visible files, each (path, offset) once.
 
     Returns ``path, offset, doc_id, line`` plus any ``extra`` columns of the
     input.  Re-delivered copies agree in every column, so a ``distinct`` over
-    the kept columns is exact.
-
-    A small input is de-duplicated by that ``distinct``: one hash shuffle on
-    (path, offset, line), which spreads even a single huge file evenly.  A
-    large input would shuffle all its text that way, although only about one
-    file in a hundred is re-delivered.  So for a large input the keys
-    (xxhash64(path), offset) are counted first; that shuffle moves 16 bytes a
-    line.  Files holding a repeated key are re-delivered (a hash collision
-    only adds an innocent file).  Their lines alone go through the
-    ``distinct``, and all other lines are used where they were read.  When
-    more than ``MAX_REDELIVERED_FILES`` files are re-delivered, the single
-    ``distinct`` is used after all.
+    the kept columns is exact.  Its shuffle on (path, offset, line) also spreads
+    a single huge file evenly.
     """
-    from lexica.sources.files import input_bytes
-
-    cols = ["path", "offset", "line", *extra]
-    visible = lines.where(~is_hidden(F.col("path"))).select(*cols)
-    if input_bytes(lines, shuffle_lines_bytes) <= shuffle_lines_bytes:
-        unique = visible.distinct()
-    else:
-        unique = _distinct_by_keys(visible)
-    return unique.select("path", "offset", base_name(F.col("path")).alias("doc_id"), "line", *extra)
-
-
-def _distinct_by_keys(visible: DataFrame) -> DataFrame:
-    key = F.xxhash64(F.col("path"))
-    repeated = (
-        visible.select(key.alias("_file"), "offset")
-        .groupBy("_file", "offset").count()
-        .where(F.col("count") > 1)
-        .select("_file").distinct()
-    )
-    if repeated.count() > MAX_REDELIVERED_FILES:
-        return visible.distinct()
-    redelivered = F.broadcast(repeated)
-    tagged = visible.withColumn("_file", key)
-    single = tagged.join(redelivered, "_file", "left_anti").drop("_file")
-    copies = tagged.join(redelivered, "_file", "left_semi").drop("_file").distinct()
-    return single.unionByName(copies)
+    visible = lines.where(~is_hidden(F.col("path"))).select("path", "offset", "line", *extra)
+    return visible.distinct().select("path", "offset", base_name(F.col("path")).alias("doc_id"), "line", *extra)
 
 
 def read_corpus(lines: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""De-duplicating corpus lines: both plans give the same lines."""
+"""De-duplicating corpus lines."""
 
 import os
 
@@ -11,26 +11,18 @@ from lexica.sources.tables import read_table
 from tests.helpers import corpus_tables
 
 
-def lines_of(df):
-    return sorted(tuple(r) for r in df.collect())
-
-
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
-def test_key_plan_equals_shuffle_plan(spark, data_root, scale):
+def test_each_visible_line_once(spark, data_root, scale):
     data_dir = os.path.join(data_root, scale)
     if not os.path.isdir(data_dir):
         pytest.skip(f"no {scale} tables")
     lines = read_table(spark, data_dir, "corpus_lines")
-    by_shuffle = visible_lines(lines)
-    by_keys = visible_lines(lines, shuffle_lines_bytes=-1)
-    assert lines_of(by_keys) == lines_of(by_shuffle)
-    with_time = visible_lines(lines, "read_at", shuffle_lines_bytes=-1)
-    assert lines_of(with_time) == lines_of(visible_lines(lines, "read_at"))
-    assert by_keys.count() == lines.where("NOT (substring_index(path, '/', -1) RLIKE '^[_.]')") \
-        .select("path", "offset").distinct().count()
+    expected = lines.where("NOT (substring_index(path, '/', -1) RLIKE '^[_.]')").select("path", "offset").distinct().count()
+    assert visible_lines(lines).count() == expected
+    assert visible_lines(lines, "read_at").count() == expected
 
 
-def test_key_plan_drops_every_copy(spark):
+def test_every_copy_is_dropped(spark):
     files = {
         "/c/a/one.txt": "alpha beta\nbeta\n\ngamma",
         "/c/b/one.txt": "beta delta",
@@ -38,23 +30,7 @@ def test_key_plan_drops_every_copy(spark):
         "/c/a/_hidden": "secret words",
     }
     lines, _ = corpus_tables(spark, files, repeat=("/c/a/one.txt", "/c/a/_hidden"))
-    got = lines_of(visible_lines(lines, shuffle_lines_bytes=-1))
-    want = lines_of(visible_lines(lines))
-    assert got == want
-    assert len(got) == 6
-    counts = {(r["term"], r["doc_id"]): r["cnt"] for r in doc_word_count(visible_lines(lines, shuffle_lines_bytes=-1)).collect()}
+    assert visible_lines(lines).count() == 6
+    counts = {(r["term"], r["doc_id"]): r["cnt"] for r in doc_word_count(visible_lines(lines)).collect()}
     assert counts[("beta", "one.txt")] == 3
     assert not any(doc == "_hidden" for _, doc in counts)
-
-
-def test_key_plan_tokenizes_lines_where_they_were_read(spark, data_root):
-    lines = read_table(spark, f"{data_root}/sf0.001", "corpus_lines")
-    plan = doc_word_count(visible_lines(lines, shuffle_lines_bytes=-1))._jdf.queryExecution().executedPlan()
-    rows = plan.toString().splitlines()
-    anti = next(i for i, row in enumerate(rows) if "LeftAnti" in row)
-    generate = max(i for i, row in enumerate(rows[:anti]) if "Generate" in row)
-    scan = next(i for i in range(anti, len(rows)) if "Scan" in rows[i])
-    # Lines of files delivered once go from the scan through the anti-join to
-    # the tokenizer with no exchange in between.
-    assert not any("Exchange" in row for row in rows[generate:scan])
-    assert "line" in rows[scan]
