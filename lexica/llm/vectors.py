@@ -26,6 +26,7 @@ DIMENSIONS = 3  # of the projection that an ordering follows
 BITS = 8  # of each projected coordinate
 WINDOWS = 8  # of each ordering, with equal numbers of vectors
 REACH = 1  # windows on each side that a query also searches
+FULL_WINDOW = 10  # times the wanted neighbours that a window holds at least; a small table has fewer windows
 SEED = 5
 
 # Voronoi cells
@@ -162,7 +163,8 @@ def approximate_neighbours(rows: DataFrame, column: str, is_query: Column, k: in
     more windows suit clustered vectors.
     """
     vectors = usable_vectors(rows, column).where("square > 0")
-    longest = vectors.agg(F.max("square")).first()[0] or 0.0
+    count, longest = vectors.agg(F.count("*"), F.coalesce(F.max("square"), F.lit(0.0))).first()
+    windows = max(1, min(windows, count // (FULL_WINDOW * k)))
     random = np.random.default_rng(SEED)
     shifts = random.uniform(0, 0.5, (orderings, DIMENSIONS))
     seeds = random.integers(0, 1 << 31, orderings)
@@ -190,14 +192,15 @@ def approximate_neighbours(rows: DataFrame, column: str, is_query: Column, k: in
 
     columns = ["row", "vec_id", "vector"]
     placed = vectors.select(*columns, F.posexplode(data_keys("vector", "square")).alias("ordering", "key"))
-    cuts = [i / windows for i in range(1, windows)]
+    cuts = [i / windows for i in range(1, windows)] or [1.0]  # nothing lies beyond the last key
     limits = placed.groupBy("ordering").agg(F.percentile_approx("key", cuts).alias("limits"))
     limits = F.broadcast(stored(limits, "window-limits"))  # a row for each ordering
     window = F.size(F.filter("limits", lambda limit: limit < F.col("key")))
     place = F.col("ordering") * windows
     data = placed.join(limits, "ordering").select((place + window).alias("place"), *columns)
     asked = vectors.where(is_query).select(*columns, F.posexplode(query_keys("vector", "square")).alias("ordering", "key"))
-    near = F.sequence(F.greatest(window - REACH, F.lit(0)), F.least(window + REACH, F.lit(windows - 1)))
+    own = F.least(window, F.lit(windows - 1))
+    near = F.sequence(F.greatest(own - REACH, F.lit(0)), F.least(own + REACH, F.lit(windows - 1)))
     queries = asked.join(limits, "ordering").select("ordering", F.explode(near).alias("window"), *columns)
     return search_places(data, queries.select((place + F.col("window")).alias("place"), *columns), k)
 
