@@ -118,7 +118,7 @@ def search_places(data: DataFrame, queries: DataFrame, k: int) -> DataFrame:
 
     columns = [F.col(name).alias(name) for name in ("row", "vec_id", "vector")]
     left = data.join(parts, "place").select("place", part("data_parts").alias("a"), every("query_parts").alias("b"), *columns)
-    right = queries.join(parts, "place").select("place", every("data_parts").alias("a"), part("query_parts").alias("b"), *columns)
+    right = queries.join(parts, "place").select(F.col("place").alias("place"), every("data_parts").alias("a"), part("query_parts").alias("b"), *columns)
     task = ["place", "a", "b"]
     found = left.groupBy(task).cogroup(right.groupBy(task)).applyInArrow(lambda x, y: best_in_task(x, y, k), RESULT)
     best = Window.partitionBy("query_row").orderBy(F.desc("score"), "vec_id", "row")
