@@ -13,6 +13,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import regex
 
 END_ID = 0  # follows the ids of every document
 # How the vocabulary cuts a text into words, numbers, marks and white space.
@@ -42,7 +43,11 @@ def encode(text: str | None, vocabulary: bytes) -> np.ndarray:
 
     The name of a special token inside a text is encoded like any other text.
     """
-    ids = _encoding(vocabulary).encode_to_numpy(text, disallowed_special=()) if text else []
+    encoding = _encoding(vocabulary)
+    try:
+        ids = encoding.encode_to_numpy(text, disallowed_special=()) if text else []
+    except ValueError:  # the library's own splitting gives up on very long runs of white space
+        ids = [id_ for piece in regex.findall(SPLIT, text) for id_ in encoding._encode_single_piece(piece)]
     return np.append(np.asarray(ids, "<u4"), np.uint32(END_ID))
 
 

@@ -88,7 +88,7 @@ def test_ids_equal_the_tokenizers_library(vocabulary):
     tokenizers = pytest.importorskip("tokenizers")
     tokenizer = tokenizers.Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     tokenizer.encode_special_tokens = True
-    for text in [*ODD_TEXTS, "it's  we'll   12 ½ Ⅷ   x 中文 🙂 <|endoftext|> \x00"]:
+    for text in [*ODD_TEXTS, "a" + " " * 1_000_000 + "b", "it's  we'll   12 ½ Ⅷ   x 中文 🙂 <|endoftext|> \x00"]:
         ids = tokenizer.encode(text or "", add_special_tokens=False).ids
         assert encode(text, vocabulary).tolist() == [*ids, 0]
 
