@@ -1,14 +1,11 @@
 """Total orders over result rows that never funnel an unbounded group into one task.
 
-Rows are first fixed in the shared checkpoint folder (so every later pass sees
-the same rows), then measured.  A group (or a whole ungrouped result) of at
-most ``max_task_rows`` rows is numbered with ``row_number()`` over a window,
-which sorts it inside one task.  A larger group is range-partitioned by its
-sort keys over many tasks; each partition is counted (one small row per
-partition), and every row's position is its index inside its partition plus
-the rows of the partitions before it; all such groups of a grouped ranking
-share one sort.  So a hot group costs many tasks, not one, and the work per
-task stays bounded.
+Rows are range-partitioned by their sort keys over many tasks and fixed in the
+shared checkpoint folder, so every later pass sees the same rows in the same
+partitions.  Each partition is counted (one small row per partition), and a
+row's position is its place inside its partition plus the rows of the
+partitions before it.  Rankings within groups share one such sort, so a hot
+group costs many tasks, not one.
 """
 
 from __future__ import annotations
@@ -18,81 +15,45 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lexica.functions.joins import join_small
 from lexica.session import fixed
 
-MAX_TASK_ROWS = 2_000_000  # rows one task may sort for one group
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
 
-def _range_positions(rows: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
-    sorted_rows = fixed(rows.orderBy(*order))
-    tagged = sorted_rows.withColumn("_pid", F.spark_partition_id()).withColumn(
-        "_row", F.monotonically_increasing_id()
-    )
-    counts = tagged.groupBy("_pid").count().collect()  # one row per partition
-    offsets: dict[int, int] = {}
-    running = 0
-    for row in sorted(counts, key=lambda r: r["_pid"]):
-        offsets[row["_pid"]] = running
-        running += row["count"]
-    if not offsets:
-        return sorted_rows.withColumn(name, F.lit(None).cast("bigint")).limit(0)
-    offset_map = F.create_map(*[x for pid, off in offsets.items() for x in (F.lit(pid), F.lit(off))])
-    local_index = F.col("_row").bitwiseAND(F.lit((1 << _ROW_BITS) - 1))
-    position = (F.element_at(offset_map, F.col("_pid")) + local_index + 1).cast("bigint")
-    return tagged.withColumn(name, position).drop("_pid", "_row")
-
-
-def global_positions(df: DataFrame, order: Sequence[Column], name: str = "position",
-                     max_task_rows: int = MAX_TASK_ROWS) -> DataFrame:
+def _sorted_places(df: DataFrame, order: Sequence[Column]) -> DataFrame:
+    """``df`` sorted across tasks and fixed, with each row's partition and place in it (from 0)."""
+    local = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << _ROW_BITS) - 1))
+    return fixed(df.orderBy(*order)).withColumn("_pid", F.spark_partition_id()).withColumn("_local", local)
+
+
+def global_positions(df: DataFrame, order: Sequence[Column], name: str = "position") -> DataFrame:
     """Add a 1-based ``name`` column following the total order ``order``."""
-    rows = fixed(df)
-    if rows.count() <= max_task_rows:
-        return rows.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("bigint"))
-    return _range_positions(rows, order, name)
+    placed = _sorted_places(df, order)
+    counts = {row["_pid"]: row["count"] for row in placed.groupBy("_pid").count().collect()}  # one row per partition
+    offsets = [0]
+    for pid in range(max(counts, default=0)):
+        offsets.append(offsets[-1] + counts.get(pid, 0))
+    before = F.element_at(F.array(*[F.lit(offset).cast("bigint") for offset in offsets]), F.col("_pid") + 1)
+    return placed.withColumn(name, before + F.col("_local") + 1).drop("_pid", "_local")
 
 
 def grouped_positions(df: DataFrame, groups: Sequence[str], order: Sequence[Column],
-                      name: str = "position", max_task_rows: int = MAX_TASK_ROWS) -> DataFrame:
-    """Add a 1-based ``name`` column ranking rows within each group.
+                      name: str = "position") -> DataFrame:
+    """Add a 1-based ``name`` column ranking rows within each group; ``groups`` hold no nulls.
 
-    Groups of more than ``max_task_rows`` rows (at most total / max_task_rows
-    of them, so their keys are few) are numbered together by one
-    range-partitioned sort; all other groups by a window partitioned by group.
+    After one sort over (groups, order), every partition holds consecutive
+    pieces of one or more groups.  Each piece is counted (at most partitions +
+    groups rows); a row's position is the rows of its group in earlier
+    partitions plus its place within its own piece.
     """
-    rows = fixed(df)
-    big = rows.groupBy(*groups).count().where(F.col("count") > max_task_rows).select(*groups).collect()
-    window = Window.partitionBy(*groups).orderBy(*order)
-    if not big:
-        return rows.withColumn(name, F.row_number().over(window).cast("bigint"))
-    key = F.struct(*groups)
-    big_keys = [F.struct(*[F.lit(r[g]) for g in groups]) for r in big]
-    small = rows.where(~key.isin(*big_keys)).withColumn(name, F.row_number().over(window).cast("bigint"))
-    large = _grouped_range_positions(rows.where(key.isin(*big_keys)), groups, order, name)
-    return small.unionByName(large)
-
-
-def _grouped_range_positions(rows: DataFrame, groups: Sequence[str], order: Sequence[Column],
-                             name: str) -> DataFrame:
-    """Number rows within their groups by one sort over (groups, order) across many tasks.
-
-    After the range-partitioned sort, every partition holds consecutive
-    pieces of one or more groups.  Each piece is counted (one row per
-    partition and group, so at most partitions + groups rows); a row's
-    position is the rows of its group in earlier partitions plus its place
-    within its own piece.
-    """
-    from lexica.functions.joins import join_small
-
-    sorted_rows = fixed(rows.orderBy(*[F.col(g).asc() for g in groups], *order))
-    local = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << _ROW_BITS) - 1))
-    tagged = sorted_rows.withColumn("_pid", F.spark_partition_id()).withColumn("_local", local)
-    pieces = tagged.groupBy("_pid", *groups).agg(F.count("*").alias("_n"), F.min("_local").alias("_first"))
+    placed = _sorted_places(df, [*[F.col(g).asc() for g in groups], *order])
+    pieces = placed.groupBy("_pid", *groups).agg(F.count("*").alias("_n"), F.min("_local").alias("_first"))
     earlier = Window.partitionBy(*groups).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     starts = pieces.select("_pid", *groups, "_first", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
-    numbered = join_small(tagged, starts, ["_pid", *groups])
-    position = (F.col("_before") + (F.col("_local") - F.col("_first")) + 1).cast("bigint")
-    return numbered.withColumn(name, position).drop("_pid", "_local", "_first", "_before")
+    position = F.col("_before") + F.col("_local") - F.col("_first") + 1
+    numbered = join_small(placed, starts, ["_pid", *groups]).withColumn(name, position.cast("bigint"))
+    return numbered.select(*df.columns, name)
 
 
 def top_k_per_group(df: DataFrame, groups: Sequence[str], order: Sequence[Column], k: int,

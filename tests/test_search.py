@@ -101,27 +101,32 @@ def test_ranking_is_a_permutation(spark):
     assert keys == sorted(keys, key=lambda k: (k[0], [-ord(c) for c in k[1]]))
 
 
-def test_large_groups_take_the_distributed_path(spark):
+def test_positions_across_partitions(spark):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
     from lexica.operators.ranking import global_positions, grouped_positions
 
     group = ["g1"] * 230 + ["g2"] * 50 + ["g3"] * 170
     rows = [(group[i], f"d{i:03d}", float(i % 7)) for i in range(450)]
     df = spark.createDataFrame(rows, "g string, doc_id string, score double").repartition(4)
     order = S.result_order()
-    small = {(r["g"], r["doc_id"]): r["position"] for r in grouped_positions(df, ["g"], order).collect()}
+
+    def numbered_by_one_task(window):
+        ranked = df.withColumn("position", F.row_number().over(window.orderBy(*order)))
+        return {(r["g"], r["doc_id"]): r["position"] for r in ranked.collect()}
+
     # keep the sort's partitions apart so groups straddle partition boundaries
     previous = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     try:
-        split = {(r["g"], r["doc_id"]): r["position"]
-                 for r in grouped_positions(df, ["g"], order, max_task_rows=100).collect()}
+        split = {(r["g"], r["doc_id"]): r["position"] for r in grouped_positions(df, ["g"], order).collect()}
+        whole = {(r["g"], r["doc_id"]): r["position"] for r in global_positions(df, order).collect()}
     finally:
         spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", previous)
-    assert small == split
-    assert sorted(v for (g, _), v in split.items() if g == "g1") == list(range(1, 231))
-    assert sorted(v for (g, _), v in split.items() if g == "g3") == list(range(1, 171))
-    whole = {r["doc_id"]: r["position"] for r in global_positions(df, order, max_task_rows=10).collect()}
-    assert sorted(whole.values()) == list(range(1, 451))
+    assert split == numbered_by_one_task(Window.partitionBy("g"))
+    assert whole == numbered_by_one_task(Window.partitionBy())
+    assert global_positions(df.limit(0), order).collect() == grouped_positions(df.limit(0), ["g"], order).collect() == []
 
 
 def test_batch_equals_single_searches(spark, index):
