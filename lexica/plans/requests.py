@@ -9,8 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lexica.functions.joins import join_small
 from lexica.operators import search as search_ops
+from lexica.operators import weights as weight_ops
+from lexica.operators.ranking import top_k_per_group
+from lexica.operators.tokenize import tokenize
 from lexica.plans import corpus as corpus_plans
+from lexica.session import fixed
 from lexica.sources.tables import read_table
 
 
@@ -94,8 +99,9 @@ def requests_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _corpus_batch(spark: SparkSession, data_dir: str):
-    sets = request_sets(spark, data_dir)
+def _corpus_batch(spark: SparkSession, data_dir: str, sets: DataFrame | None = None):
+    if sets is None:
+        sets = request_sets(spark, data_dir)
     asked = sets.select(F.explode("query_terms").alias("term"))
     weights = corpus_plans.corpus_weights_for(spark, data_dir, asked)
     numbered = search_ops.number_query_sets(sets)
@@ -140,6 +146,11 @@ def _discount(position):
     return F.log2(position.cast("double") + 1.0)
 
 
+def _judged_sets(spark: SparkSession, data_dir: str, gains: DataFrame) -> DataFrame:
+    """The logged requests that have judgments; only these need a search to measure quality."""
+    return request_sets(spark, data_dir).join(gains.select("query_id").distinct(), "query_id", "left_semi")
+
+
 def search_quality_at_k(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """``query_id, n_judged, p_at_10, ndcg_at_10`` for every judged request.
 
@@ -148,7 +159,12 @@ def search_quality_at_k(spark: SparkSession, data_dir: str, k: int = 10) -> Data
     nothing); the ideal DCG sorts the request's judged gains.
     """
     gains = judged_gains(spark, data_dir)
-    hits = top_hits_per_request(spark, data_dir, k).select("query_id", "position", "doc_id")
+    sets, numbered, scores = _corpus_batch(spark, data_dir, _judged_sets(spark, data_dir, gains))
+    return hit_quality(search_ops.top_k_batch(scores, sets, numbered, k), gains, k)
+
+
+def hit_quality(hits: DataFrame, gains: DataFrame, k: int) -> DataFrame:
+    """Precision and nDCG of each judged request's ``k`` best ``hits`` (query_id, position, doc_id)."""
     hit_gains = hits.join(
         gains.withColumnRenamed("doc_name", "doc_id"), ["query_id", "doc_id"], "left"
     )
@@ -172,3 +188,70 @@ def search_quality_at_k(spark: SparkSession, data_dir: str, k: int = 10) -> Data
         (F.coalesce(F.col("n_relevant"), F.lit(0)) / F.lit(float(k))).alias("p_at_10"),
         F.when(F.col("idcg") > 0, dcg / F.col("idcg")).alias("ndcg_at_10"),
     )
+
+
+BM25_K1, BM25_B = 1.2, 0.75
+
+
+def compare_ranking_formulas(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """``formula, n_requests, p_at_10, ndcg_at_10``: search quality under three ranking formulas.
+
+    ``tfidf`` is the score that searches use, ``cosine`` divides it by the length
+    of the document's vector, and ``bm25`` also dampens repeated terms.  The
+    means are over all judged requests.
+    """
+    gains = fixed(judged_gains(spark, data_dir))
+    sets = _judged_sets(spark, data_dir, gains)
+    numbered = search_ops.number_query_sets(sets)
+    counts = fixed(corpus_plans.corpus_counts(spark, data_dir))
+    n_docs = corpus_plans.n_docs_of(spark, data_dir)
+    n_read = corpus_plans.read_corpus(spark, data_dir).agg(F.count_distinct("doc_id")).first()[0]
+    mean_length = (counts.agg(F.sum("cnt")).first()[0] or 0) / max(n_read, 1)
+
+    idf = weight_ops.inverse_document_frequency(weight_ops.document_frequency(counts), n_docs)
+    weights = counts.join(idf, "term").withColumn("tfidf", weight_ops.log_tf(F.col("cnt")) * F.col("idf"))
+    documents = weights.groupBy("doc_id").agg(
+        F.sqrt(F.sum(F.col("tfidf") * F.col("tfidf"))).alias("norm"), F.sum("cnt").alias("length")
+    )
+    cnt, df = F.col("cnt"), F.col("df")
+    damping = BM25_K1 * (1 - BM25_B + BM25_B * F.col("length") / mean_length) if mean_length else F.lit(BM25_K1)
+    bm25 = F.log(1 + (n_docs - df + 0.5) / (df + 0.5)) * (BM25_K1 + 1) * cnt / (cnt + damping)
+    terms = numbered.select("set_id", F.explode("query_terms").alias("term"))
+    scores = fixed(terms.join(weights, "term").join(documents, "doc_id").groupBy("set_id", "doc_id").agg(
+        F.sum("tfidf").alias("tfidf"), F.sum(F.col("tfidf") / F.col("norm")).alias("cosine"), F.sum(bm25).alias("bm25")
+    ))
+
+    def quality(formula: str) -> DataFrame:
+        hits = search_ops.top_k_batch(scores.select("set_id", "doc_id", F.col(formula).alias("score")), sets, numbered, k)
+        return hit_quality(hits, gains, k).agg(
+            F.lit(formula).alias("formula"), F.count("*").alias("n_requests"),
+            F.avg("p_at_10").alias("p_at_10"), F.avg("ndcg_at_10").alias("ndcg_at_10"),
+        )
+
+    return quality("tfidf").unionByName(quality("cosine")).unionByName(quality("bm25"))
+
+
+def hit_snippets(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """``query_id, position, doc_id, path, offset, line, n_terms``: the best line of each hit.
+
+    For each of a request's ``k`` best documents, the line that holds the most
+    distinct query terms; ties go to the smallest path, then offset.  Requests
+    with equal query sets share the work.
+    """
+    sets, numbered, scores = _corpus_batch(spark, data_dir)
+    best = top_k_per_group(scores, ["set_id"], search_ops.result_order(), k, "position")
+    best = fixed(best.select("set_id", F.col("position").cast("bigint").alias("position"), "doc_id"))
+    wanted = best.join(numbered, "set_id").select("set_id", "doc_id", F.explode("query_terms").alias("term"))
+
+    lines = corpus_plans.read_corpus(spark, data_dir)
+    terms = tokenize(lines).select("doc_id", "term", "path", "offset")
+    held = join_small(terms, wanted.select("doc_id", "term").distinct(), ["doc_id", "term"], "left_semi").distinct()
+    per_line = held.join(wanted, ["doc_id", "term"]).groupBy("set_id", "doc_id", "path", "offset").agg(F.count("*").alias("n"))
+    first = F.min(F.struct((-F.col("n")).alias("n"), "path", "offset")).alias("best")
+    chosen = fixed(per_line.groupBy("set_id", "doc_id").agg(first).select("set_id", "doc_id", "best.*"))
+    texts = join_small(lines.select("path", "offset", "line"), chosen.select("path", "offset").distinct(), ["path", "offset"], "left_semi")
+    snippets = best.join(chosen, ["set_id", "doc_id"]).join(texts, ["path", "offset"])
+    requests = sets.select("query_id", "query_terms").join(numbered, "query_terms").select("query_id", "set_id")
+    return requests.join(snippets, "set_id").select(
+        "query_id", "position", "doc_id", "path", "offset", "line", (-F.col("n")).cast("int").alias("n_terms")
+    )

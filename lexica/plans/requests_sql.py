@@ -70,21 +70,56 @@ ZERO_HIT_REQUESTS = with_requests(
     "WHERE query_id NOT IN (SELECT s.query_id FROM set_terms s JOIN dfs USING (term))"
 )
 
+_JUDGED = (
+    "gains AS (SELECT query_id, doc_name, avg(grade) AS gain FROM (SELECT DISTINCT * FROM judgments) "
+    "          GROUP BY query_id, doc_name HAVING avg(grade) IS NOT NULL), "
+    "ideal AS (SELECT query_id, sum((pow(2.0, gain) - 1) / log2(r + 1)) AS idcg FROM "
+    "          (SELECT query_id, gain, row_number() OVER (PARTITION BY query_id ORDER BY gain DESC) AS r FROM gains) "
+    "          WHERE r <= 10 GROUP BY query_id), "
+    "judged AS (SELECT query_id, count(*) AS n_judged FROM gains GROUP BY query_id)"
+)
+
 SEARCH_QUALITY_AT_10 = with_requests(
     "SELECT j.query_id, j.n_judged, coalesce(p.n_relevant, 0) / 10.0 AS p_at_10, "
     "CASE WHEN i.idcg > 0 THEN coalesce(p.dcg, 0) / i.idcg END AS ndcg_at_10 "
     "FROM judged j LEFT JOIN ideal i USING (query_id) LEFT JOIN per_hit p USING (query_id)",
-    extra=_BATCH_SCORES + ", "
-    "gains AS (SELECT query_id, doc_name, avg(grade) AS gain FROM (SELECT DISTINCT * FROM judgments) "
-    "          GROUP BY query_id, doc_name HAVING avg(grade) IS NOT NULL), "
+    extra=_BATCH_SCORES + ", " + _JUDGED + ", "
     "hit_gains AS (SELECT r.query_id, r.position, g.gain FROM ranked r "
     "          LEFT JOIN gains g ON g.query_id = r.query_id AND g.doc_name = r.doc_id WHERE r.position <= 10), "
     "per_hit AS (SELECT query_id, count(*) FILTER (WHERE gain >= 2) AS n_relevant, "
-    "          sum(coalesce((pow(2.0, gain) - 1) / log2(position + 1), 0)) AS dcg FROM hit_gains GROUP BY query_id), "
-    "ideal AS (SELECT query_id, sum((pow(2.0, gain) - 1) / log2(r + 1)) AS idcg FROM "
-    "          (SELECT query_id, gain, row_number() OVER (PARTITION BY query_id ORDER BY gain DESC) AS r FROM gains) "
-    "          WHERE r <= 10 GROUP BY query_id), "
-    "judged AS (SELECT query_id, count(*) AS n_judged FROM gains GROUP BY query_id)",
+    "          sum(coalesce((pow(2.0, gain) - 1) / log2(position + 1), 0)) AS dcg FROM hit_gains GROUP BY query_id)",
+)
+
+RANKING_FORMULAS = with_requests(
+    "SELECT f.formula, count(*) AS n_requests, avg(coalesce(p.n_relevant, 0) / 10.0) AS p_at_10, "
+    "avg(CASE WHEN i.idcg > 0 THEN coalesce(p.dcg, 0) / i.idcg END) AS ndcg_at_10 "
+    "FROM judged j CROSS JOIN (SELECT unnest(['tfidf', 'cosine', 'bm25']) AS formula) f "
+    "LEFT JOIN ideal i USING (query_id) LEFT JOIN per_hit p ON p.query_id = j.query_id AND p.formula = f.formula "
+    "GROUP BY f.formula",
+    extra=_JUDGED + ", "
+    "measured AS (SELECT doc_id, sqrt(sum(tfidf * tfidf)) AS norm, sum(cnt) AS length FROM weights GROUP BY doc_id), "
+    "mean_length AS (SELECT (SELECT sum(cnt) FROM counts) / count(DISTINCT doc_id) AS a FROM docs), "
+    "sums AS (SELECT s.query_id, w.doc_id, sum(w.tfidf) AS tfidf, sum(w.tfidf / m.norm) AS cosine, "
+    "          sum(ln(1 + (n_docs - df + 0.5) / (df + 0.5)) * 2.2 * cnt / (cnt + 1.2 * (0.25 + 0.75 * length / a))) AS bm25 "
+    "          FROM set_terms s JOIN weights w USING (term) JOIN measured m USING (doc_id) CROSS JOIN n CROSS JOIN mean_length "
+    "          GROUP BY s.query_id, w.doc_id), "
+    "scored AS (UNPIVOT sums ON tfidf, cosine, bm25 INTO NAME formula VALUE score), "
+    "placed AS (SELECT *, row_number() OVER (PARTITION BY formula, query_id ORDER BY round(score, 6) DESC, doc_id DESC) AS position "
+    "          FROM scored), "
+    "per_hit AS (SELECT formula, p.query_id, count(*) FILTER (WHERE gain >= 2) AS n_relevant, "
+    "          sum(coalesce((pow(2.0, gain) - 1) / log2(position + 1), 0)) AS dcg "
+    "          FROM placed p LEFT JOIN gains g ON g.query_id = p.query_id AND g.doc_name = p.doc_id "
+    "          WHERE position <= 10 GROUP BY formula, p.query_id)",
+)
+
+HIT_SNIPPETS = with_requests(
+    'SELECT query_id, position, doc_id, path, "offset", line, CAST(n AS INTEGER) AS n_terms FROM ('
+    ' SELECT *, row_number() OVER (PARTITION BY query_id, position ORDER BY n DESC, path, "offset") AS place FROM held) '
+    'JOIN lines USING (path, "offset") WHERE place = 1',
+    extra=_BATCH_SCORES + ", "
+    'held AS (SELECT r.query_id, r.position, r.doc_id, t.path, t."offset", count(DISTINCT t.term) AS n '
+    "          FROM ranked r JOIN set_terms s USING (query_id) JOIN terms t ON t.doc_id = r.doc_id AND t.term = s.term "
+    "          WHERE r.position <= 10 GROUP BY ALL)",
 )
 
 # Searches for the most requested query set.
