@@ -18,7 +18,8 @@ from lexica.functions.text import base_name, parent_folder
 from lexica.operators import search as search_ops
 from lexica.operators import weights as weight_ops
 from lexica.operators.ranking import global_positions, grouped_positions
-from lexica.session import checkpoint_dir, scratch_path
+from lexica.plans.stores import write_sorted
+from lexica.session import checkpoint_dir, fixed, scratch_path
 from lexica.sources import stored as stored_src
 from lexica.sources.sinks import write_ranked, write_scores, write_term_table
 from lexica.sources.tables import read_table
@@ -203,6 +204,34 @@ def tfidf_from_stored_tf(spark: SparkSession, data_dir: str, folder: str | None
     return weighted.select("path", "line_no", "term", "doc_id", "tfidf")
 
 
+def index_stored_runs(spark: SparkSession, data_dir: str, store: str | None = None,
+                      rejected_out: str | None = None) -> DataFrame:
+    """``term, doc_id, cnt, df, tfidf``: one index over all stored word count and tf runs.
+
+    For when the runs' source files are gone.  Counts are taken from the
+    wordcount folders and recovered from the weights in the tf folders; equal
+    document names are one document.  The index is stored as Parquet sorted by
+    term; rows without a usable count go to ``rejected_out``.
+    """
+    kind = base_name(parent_folder(F.col("path")))
+    rows = stored_src.read_term_table(index_lines(spark, data_dir).where(kind.isin("wordcount", "tf")))
+    value = F.col("value")
+    count = F.when(kind == "tf", F.round(F.pow(F.lit(10.0), value - 1))).when(value == F.rint(value), value)
+    usable = (value >= 1) & (count < float(2**63))  # NaN is larger than any number here
+    rows = fixed(rows.withColumn("cnt", F.when(usable, count).cast("bigint")))
+    rows.where("cnt is null").drop("cnt").write.mode("errorifexists").parquet(rejected_out or scratch_path(spark, "runs-rejected"))
+
+    counts = fixed(rows.where("cnt is not null").groupBy("term", "doc_id").agg(F.sum("cnt").alias("cnt")))
+    n_docs = counts.agg(F.count_distinct("doc_id")).first()[0]
+    idf = weight_ops.inverse_document_frequency(weight_ops.document_frequency(counts), n_docs)
+    weights = counts.join(idf, "term").select(
+        "term", "doc_id", "cnt", "df", (weight_ops.log_tf(F.col("cnt")) * F.col("idf")).alias("tfidf")
+    )
+    store = store or scratch_path(spark, "runs-index")
+    write_sorted(weights, store)
+    return spark.read.parquet(store)
+
+
 def validate_index_lines(spark: SparkSession, data_dir: str, quarantine: str | None = None) -> DataFrame:
     """``path, line_no, status`` for every stored line; unusable lines are quarantined.
 

@@ -102,3 +102,21 @@ def test_rank_all_score_runs_writes_one_ordered_file_per_folder(spark, data_root
         with open(parts[0], encoding="utf-8") as handle:
             got[len(got)] = handle.read().splitlines()
     assert sorted(got.values()) == sorted(want.values())
+
+
+def test_runs_become_one_index(spark, out_dir):
+    import math
+
+    from lexica.plans import stored
+
+    lines = [
+        ("/a/wordcount/part-0", 1, "x#####d1\t3"), ("/a/wordcount/part-0", 2, "y#####d1\t1.5"),
+        ("/b/tf/part-0", 1, "x#####d1\t2.0"), ("/b/tf/part-0", 1, "x#####d1\t2.0"), ("/b/tf/part-0", 2, "X#####d2\t1.0"),
+        ("/b/tf/part-0", 3, "z#####d3\tNaN"), ("/b/tf/part-0", 4, "z#####d3\t0.5"), ("/c/tfidf/part-0", 1, "x#####d9\t1"),
+    ]
+    spark.createDataFrame(lines, "path string, line_no bigint, line string").write.parquet(f"{out_dir}/index_lines.parquet")
+    index = stored.index_stored_runs(spark, out_dir, f"{out_dir}/store", f"{out_dir}/rejected")
+    found = {(r["term"], r["doc_id"]): (r["cnt"], r["df"], round(r["tfidf"], 9)) for r in index.collect()}
+    idf = math.log10(2)
+    assert found == {("x", "d1"): (13, 2, round((1 + math.log10(13)) * idf, 9)), ("x", "d2"): (1, 2, round(idf, 9))}
+    assert spark.read.parquet(f"{out_dir}/rejected").count() == 3
