@@ -21,7 +21,6 @@ WEIGHTS = (5.0, 2.0, 1.0)  # of the sources in code point order, repeating
 BUDGET = 1.5  # words in the mix for every word in the corpus
 MOST_COPIES = 2
 NEWTON_STEPS = 40  # a step moves a multiplier by about 1 while it is far off, then doubles its digits
-FILL_STEPS = 6  # documents that close the gap left by rounding
 SLICE_ROWS = 50_000  # documents of one source that one task puts in order
 
 _EARLIER = (Window.unboundedPreceding, -1)
@@ -68,6 +67,55 @@ def tilted_rate(source_size: Column, target: Column) -> Column:
     return F.when((source_size > 0) & (target > 0), F.exp(multiplier)).otherwise(0.0)
 
 
+def _words_up_to(rows: DataFrame, *by: str) -> DataFrame:
+    """Add ``up_to``: the words of all rows with the same ``by`` up to each row's key.
+
+    ``rows`` has key, size and slice.  Slices are consecutive pieces of the order, each sorted by one task.
+    """
+    slices = rows.groupBy(*by, "slice").agg(F.sum("size").alias("words"))
+    before = F.coalesce(F.sum("words").over(Window.partitionBy(*by).orderBy("slice").rowsBetween(*_EARLIER)), F.lit(0))
+    order = Window.partitionBy(*by, "slice").orderBy("key")
+    within = F.sum("size").over(order.rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    placed = rows.withColumn("within", within).join(slices.select(*by, "slice", before.alias("before")), [*by, "slice"])
+    return placed.withColumn("up_to", F.col("before") + F.col("within")).drop("before", "within")
+
+
+def filling_sizes(spare: DataFrame) -> DataFrame:
+    """``group, together, size, words``: how many words documents of each size add to close their source's gap.
+
+    ``spare`` has a row (group, gap, together, size) for each document that can still be added;
+    ``together`` counts the words of all rows that repeat it.  The longest that fit come first, until none
+    fits.  One more is added if exceeding the gap by it comes closer.
+    """
+    rows_each = F.col("together") / F.col("size")
+    sizes = spare.where(F.col("together") < 2 * F.col("gap")).groupBy("group", "together", "size").agg(
+        F.first("gap").alias("gap"), F.round(F.count("*") / rows_each).cast("bigint").alias("documents")
+    )
+    every = sizes.groupBy("group").agg(
+        F.first("gap").alias("gap"), F.sort_array(F.collect_list(F.struct("together", "size", "documents")), asc=False).alias("sizes")
+    )
+    kind = "struct<together: bigint, size: bigint, words: bigint>"
+    start = F.struct(F.col("gap").cast("double").alias("gap"), F.array().cast(f"array<{kind}>").alias("filled"), F.lit(None).cast(kind).alias("next"))
+
+    def fill(state: Column, x: Column) -> Column:
+        fitting = F.greatest(F.lit(0), F.least(F.floor(state["gap"] / x["together"]), x["documents"]))
+        words = fitting * x["together"]
+        added = F.struct(x["together"].alias("together"), x["size"].alias("size"), words.alias("words"))
+        one = F.struct(x["together"].alias("together"), x["size"].alias("size"), x["together"].alias("words"))
+        return F.struct(
+            (state["gap"] - words).alias("gap"),
+            F.when(fitting > 0, F.array_append(state["filled"], added)).otherwise(state["filled"]).alias("filled"),
+            F.when(fitting < x["documents"], one).otherwise(state["next"]).alias("next"),  # the shortest that is left
+        )
+
+    def finish(state: Column) -> Column:
+        closer = state["next"]["together"] < 2 * state["gap"]
+        return F.when(closer, F.array_append(state["filled"], state["next"])).otherwise(state["filled"])
+
+    filled = every.select("group", F.inline(F.aggregate("sizes", start, fill, finish)))
+    return filled.groupBy("group", "together", "size").agg(F.sum("words").alias("words"))
+
+
 def document_copies(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, budget: float = BUDGET,
                     most: int = MOST_COPIES) -> DataFrame:
     """One row for each of ``docs`` (doc_id, source, text) with its number of ``copies``.
@@ -75,8 +123,8 @@ def document_copies(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, budge
     Returns ``key, doc_id, source, size, source_size, target, copies``; sizes and
     targets are in words.  Every document gets the whole part of its source's
     rate.  One more copy goes to documents in the order of a hash while the target
-    allows the next one, then to the few that come closest to closing the gap.  The
-    selection is the same in every run.  Null is a source of its own; a null text
+    allows the next one, then to the longest that fit into the gap until none does.
+    The selection is the same in every run.  Null is a source of its own; a null text
     has no words; repeated rows get equal copies; other columns are ignored.
     """
     words = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("bigint")
@@ -94,36 +142,25 @@ def document_copies(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, budge
         "missing", F.col("target") - F.col("whole") * F.col("source_size")
     ).drop("source"), "sources")
 
-    # Hash slices of a source are consecutive pieces of its order, each sorted by one task.
     slice_ = F.floor((F.col("key") / 2.0**64 + 0.5) * F.ceil(F.col("documents") / SLICE_ROWS))
     rows = sizes.join(sources, "group").withColumn("slice", slice_)
-    slices = rows.groupBy("group", "slice").agg(F.sum("size").alias("words"))
-    before = F.coalesce(F.sum("words").over(Window.partitionBy("group").orderBy("slice").rowsBetween(*_EARLIER)), F.lit(0))
-    order = Window.partitionBy("group", "slice").orderBy("key")
-    placed = rows.withColumns({
-        "together": F.sum("size").over(Window.partitionBy("group", "slice", "key")),  # words of repeated rows
-        "within": F.sum("size").over(order.rangeBetween(Window.unboundedPreceding, Window.currentRow)),
-    }).join(slices.select("group", "slice", before.alias("before")), ["group", "slice"])
-    extra = (F.col("size") > 0) & (F.col("before") + F.col("within") <= F.col("missing"))
-    rounded = stored(placed.withColumn("extra", extra).drop("before", "within", "slice"), "rounded-copies")
+    repeated = F.sum("size").over(Window.partitionBy("group", "slice", "key"))
+    placed = _words_up_to(rows.withColumn("together", repeated), "group")
+    extra = (F.col("size") > 0) & (F.col("up_to") <= F.col("missing"))
+    rounded = stored(placed.withColumn("extra", extra).drop("up_to"), "rounded-copies")
 
+    # The first document that exceeds the target ends the order, so the gap is smaller than that document.
     taken = F.coalesce(F.sum(F.when(F.col("extra"), F.col("size"))), F.lit(0))
-    gaps = rounded.groupBy("group").agg((F.first("missing") - taken).alias("gap"))
-    gaps = gaps.withColumn("filled", F.array().cast("array<bigint>"))
-    spare = rounded.where((F.col("size") > 0) & ~F.col("extra")).select("group", "together", "key")
-    for step in range(FILL_STEPS):
-        most_words = F.col("gap") * (2 if step == FILL_STEPS - 1 else 1)  # the last may exceed the gap if that comes closer
-        closer = (F.col("together") < most_words) & ~F.array_contains("filled", F.col("key"))
-        distance = F.struct(F.abs(F.col("gap") - F.col("together")), "together", "key")
-        best = spare.join(gaps, "group").where(closer).groupBy("group").agg(F.min(distance).alias("best"))
-        gaps = stored(gaps.join(best, "group", "left").select(
-            "group",
-            (F.col("gap") - F.coalesce("best.together", F.lit(0))).alias("gap"),
-            F.when(F.col("best").isNull(), F.col("filled")).otherwise(F.array_append("filled", F.col("best.key"))).alias("filled"),
-        ), "gaps")
-
-    more = F.col("extra") | F.array_contains("filled", F.col("key"))
-    return rounded.join(gaps.select("group", "filled"), "group").select(
+    gaps = stored(rounded.groupBy("group").agg((F.first("missing") - taken).alias("gap")), "gaps")
+    spare = rounded.where((F.col("size") > 0) & ~F.col("extra"))
+    filling = stored(filling_sizes(spare.join(gaps, "group")), "filling-sizes")
+    of_size = ["group", "together", "size"]
+    chosen = _words_up_to(spare.select(*of_size, "key", "slice").join(filling, of_size), *of_size)
+    chosen = stored(chosen.where("up_to <= words").select("group", "key").distinct(), "filling-documents")
+
+    filled = rounded.join(chosen.withColumn("fills", F.lit(True)), ["group", "key"], "left")
+    more = F.col("extra") | F.coalesce("fills", F.lit(False))
+    return filled.select(
         "key", "doc_id", "source", "size", "source_size", "target", (F.col("whole") + more.cast("int")).cast("int").alias("copies")
     )
 

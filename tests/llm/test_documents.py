@@ -84,6 +84,15 @@ def test_mix_comes_close_to_its_targets(documents):
     assert mixing.mix_documents(documents([])).count() == 0
 
 
+def test_a_very_long_document_leaves_no_gap(documents):
+    # Half of each source's 2000 words; its long document comes at another place of the order each time.
+    rows = [(1000 * i + j, "w " * (600 if j == 0 else 10), None, f"s{i}") for i in range(8) for j in range(141)]
+    taken = dict.fromkeys((row[3] for row in rows), 0)
+    for row in mixing.document_copies(documents(rows), weights=(1.0,), budget=0.5).collect():
+        taken[row["source"]] += row["copies"] * row["size"]
+    assert taken == dict.fromkeys(taken, 1000)
+
+
 def test_ids_equal_the_tokenizers_library(vocabulary):
     tokenizers = pytest.importorskip("tokenizers")
     tokenizer = tokenizers.Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
