@@ -68,12 +68,9 @@ def exact_nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document when lines repeated across documents are dropped."""
-    docs = documents(spark, data_dir).select("doc_id", "text")
-    kept = lines.drop_repeated_lines(docs)
-    n_lines = F.size(lines.text_lines(F.col("text")))
-    # A text that lost all its lines is empty, as is one that has a single empty line.
-    left = F.when((F.col("lines_dropped") > 0) & (F.col("text") == ""), 0).otherwise(n_lines)
-    return kept.select("doc_id", (left + F.col("lines_dropped")).alias("n_lines"), F.col("lines_dropped").alias("n_dropped"),
+    n_lines = F.size(lines.text_lines(F.col("text"))).cast("bigint").alias("n_lines")
+    kept = lines.drop_repeated_lines(documents(spark, data_dir).select("doc_id", "text", n_lines))
+    return kept.select("doc_id", "n_lines", F.col("lines_dropped").alias("n_dropped"),
                        F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256"))
 
 

@@ -6,7 +6,7 @@ import zlib
 import numpy as np
 import pytest
 
-from lexica.llm import lines, mixing, packing, token_files
+from lexica.llm import lines, mixing, packing, queries, token_files
 from lexica.llm.tokens import encode, read_vocabulary
 
 CAPITALS = {code: code + 32 for code in range(65, 91)}
@@ -58,6 +58,15 @@ def test_a_null_id_comes_last(documents):
     assert found == {None: "", 4: "a line of some length"}
 
 
+def test_lines_are_counted_before_any_is_dropped(spark, documents, out_dir):
+    line = "Some repeated line"
+    rows = [(1, line), (2, f"{line}\n"), (3, line), (4, f"\n{line}\nmore"), (5, ""), (6, None)]
+    documents(rows).write.parquet(f"{out_dir}/documents.parquet")
+    found = queries.documents_without_repeated_lines(spark, out_dir).collect()
+    counts = {row["doc_id"]: (row["n_lines"], row["n_dropped"]) for row in found}
+    assert counts == {1: (1, 0), 2: (2, 1), 3: (1, 1), 4: (3, 1), 5: (1, 0), 6: (1, 0)}
+
+
 def test_targets_by_hand(spark):
     # 150 % of 1000 words by weights 5, 2, 1: the first source stops at twice its size.
     sizes = spark.createDataFrame([("a", 100), ("b", 500), (None, 400)], "source string, source_size bigint")
