@@ -1,7 +1,7 @@
 """Personal data in texts: emails, IP addresses, card and phone numbers with their positions.
 
 Patterns for each kind find the plain cases.  These seed a bootstrap that finds
-identifiers written in other ways: the words before the seeds become contexts, a
+identifiers written in other ways: the word and the two words before the seeds become contexts, a
 graph links contexts with the identifiers that follow them, and confidence
 spreads along its links for some rounds.  Identifiers that follow only contexts
 of high confidence are added.
@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from lexica.llm.storage import stored
@@ -31,8 +31,8 @@ BYTE = r"0*+(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{0,2})"  # a number up to 25
 
 # Any word with a digit or an @ may be an identifier.
 IDENTIFIER = rf"(?<!{WORD})[^\x20\x09-\x0D0-9@]*+[0-9@]{WORD}*+"
-CONTEXT = rf"({WORD}+{GAP}+{WORD}+){GAP}+$"  # the two words before
-CONTEXT_CHARS = 80  # in which the two words are looked for
+CONTEXTS = [rf"({WORD}+){GAP}+$", rf"({WORD}+{GAP}+{WORD}+){GAP}+$"]  # the word before, and the two words before
+CONTEXT_CHARS = 80  # in which these words are looked for
 ROUNDS = 3
 CONFIDENCE = 0.9  # that a context, and an identifier after it, needs
 SUPPORT = 5  # different seeds that a context needs
@@ -62,15 +62,25 @@ def _matches(text: Column, kind: str, pattern: str) -> Column:
     between, found = F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     pairs = F.zip_with(F.slice(between, 1, F.size(found)), found, lambda gap, value: F.struct(
         F.lit(kind).alias("kind"), F.length(gap).alias("gap"), value.alias("value"),
-        F.lower(F.regexp_extract(F.right(gap, F.lit(CONTEXT_CHARS)), CONTEXT, 1)).alias("context"),
+        (F.right(gap, F.lit(CONTEXT_CHARS)) if kind == OTHER else F.lit("")).alias("before"),
     ))
     return F.when(text.rlike(pattern), pairs)
 
 
+def _contexts(order: WindowSpec) -> Column:
+    """The contexts of a word that may be an identifier; ``order`` has such words of a text in their order."""
+    # Words without a digit or an @ are in the gaps, so two earlier matches with their gaps hold two words at least.
+    word = F.concat("before", F.right("value", F.lit(CONTEXT_CHARS)))
+    text = F.concat(F.lag(word, 2, "").over(order), F.lag(word, 1, "").over(order), "before")
+    text = F.lower(F.right(text, F.lit(CONTEXT_CHARS)))
+    return F.array_remove(F.array(*[F.regexp_extract(text, context, 1) for context in CONTEXTS]), "")
+
+
 def identifiers(docs: DataFrame) -> DataFrame:
-    """``row, doc_id, kind, start, end, value, context``: what the rules find, and other possible identifiers.
+    """``row, doc_id, kind, start, end, value, contexts``: what the rules find, and other possible identifiers.
 
-    The latter have the kind ``other`` and overlap nothing that a rule found.
+    The latter have the kind ``other`` and overlap nothing that a rule found.  ``contexts`` holds the word
+    and the two words before, as far as there are any; it is null for what starts inside a word.
     ``row`` tells the rows of ``docs`` apart.  Failed matches stay with a null kind,
     and so does one row for a document without any, so that no document is lost.
     """
@@ -83,8 +93,10 @@ def identifiers(docs: DataFrame) -> DataFrame:
     found = stored(found, "matches").repartition("row")
 
     length = F.length("value")
-    upto = Window.partitionBy("row", "kind").orderBy("position").rowsBetween(Window.unboundedPreceding, 0)
-    placed = found.withColumn("end", F.sum(F.col("gap") + length).over(upto)).withColumn("start", F.col("end") - length)
+    in_order = Window.partitionBy("row", "kind").orderBy("position")
+    upto = in_order.rowsBetween(Window.unboundedPreceding, 0)
+    placed = found.withColumns({"end": F.sum(F.col("gap") + length).over(upto), "contexts": _contexts(in_order)})
+    placed = placed.withColumn("start", F.col("end") - length)
     valid = reduce(lambda rest, kind: F.when(F.col("kind") == kind, _valid(kind, F.col("value"))).otherwise(rest), KINDS, F.lit(True))
     placed = placed.withColumn("kind", F.when(valid, F.col("kind")))
 
@@ -93,30 +105,36 @@ def identifiers(docs: DataFrame) -> DataFrame:
     ended = F.max(F.when(by_rule, F.col("end"))).over(order.rowsBetween(Window.unboundedPreceding, -1))
     begins = F.min(F.when(by_rule, F.col("start"))).over(order.rowsBetween(1, Window.unboundedFollowing))
     covered = (F.col("kind") == OTHER) & ((ended > F.col("start")) | (begins < F.col("end")))
-    return placed.withColumn("covered", covered).select(
+    # What a rule finds at the start of a word has that word's contexts.
+    contexts = F.max(F.when(~by_rule, F.col("contexts"))).over(Window.partitionBy("row", "start"))
+    return placed.withColumns({"covered": covered, "contexts": contexts}).select(
         "row", "doc_id", F.when(~F.coalesce("covered", F.lit(False)), F.col("kind")).alias("kind"),
-        "start", "end", "value", F.when(F.col("context") != "", F.col("context")).alias("context"),
+        "start", "end", "value", "contexts",
     )
 
 
 def learned_kinds(found: DataFrame) -> DataFrame:
-    """``value, kind`` of other identifiers that follow only contexts of one kind.
+    """``value, kind`` of other identifiers that are only found after contexts of one kind.
 
     ``found`` is a table of ``identifiers``.  A context's confidence in a kind is the mean confidence of
     the different identifiers after it: 1 for those that a rule found, and for the others the
-    mean of their own contexts' in the round before.  Contexts after fewer than ``SUPPORT`` seeds count nothing.
+    mean over their places in the round before.  A place counts as its best context does, the word
+    or the two words before.  Contexts of fewer than ``SUPPORT`` seeds count nothing.
     """
-    links = found.where("kind is not null and context is not null").select("context", "value", "kind").distinct()
+    places = stored(found.where("kind is not null and size(contexts) > 0").select("contexts", "value", "kind").distinct(), "places")
+    links = places.select(F.explode("contexts").alias("context"), "value", "kind").distinct()
     seeds = links.select("context", "value", (F.col("kind") != OTHER).alias("known"), *[
         (F.col("kind") == kind).cast("double").alias(kind) for kind in KINDS
     ])
     seeds = stored(seeds, "context-links")
+    open_places = places.where(F.col("kind") == OTHER).select("value", "contexts", F.explode("contexts").alias("context"))
     links = seeds
     for _ in range(ROUNDS):
         supported = [F.when(F.sum(F.when(F.col("known"), F.col(kind))) >= SUPPORT, F.avg(kind)).otherwise(0.0).alias(kind) for kind in KINDS]
         contexts = links.groupBy("context").agg(*supported)
         others = seeds.where("not known").select("context", "value")
-        scores = stored(others.join(contexts, "context").groupBy("value").agg(*[F.avg(kind).alias(kind) for kind in KINDS]), "scores")
+        best = open_places.join(contexts, "context").groupBy("value", "contexts").agg(*[F.max(kind).alias(kind) for kind in KINDS])
+        scores = stored(best.groupBy("value").agg(*[F.avg(kind).alias(kind) for kind in KINDS]), "scores")
         links = seeds.where("known").unionByName(others.withColumn("known", F.lit(False)).join(scores, "value"))
     best = F.greatest(*[F.struct(F.col(kind).alias("confidence"), F.lit(kind).alias("kind")) for kind in KINDS])
     return scores.select("value", best.alias("best")).where(F.col("best.confidence") >= CONFIDENCE).select("value", "best.kind")

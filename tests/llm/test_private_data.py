@@ -2,7 +2,7 @@
 
 import re
 
-from lexica.llm.private_data import find_private_data, span_list
+from lexica.llm.private_data import find_private_data, identifiers, span_list
 
 RULES = [
     ("email", r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"),
@@ -54,3 +54,19 @@ def test_contexts_find_other_identifiers(documents):
     start = len("please write to ")
     assert found[100] == f"email:{start}:{start + len('jane(at)mail7')}"
     assert found[101] == ""
+
+
+def test_one_word_labels_find_other_identifiers(documents):
+    # Names and numbers are made up; the words before the labels differ in every text.
+    rows = [(i, f"Name{chr(97 + i % 26)}{chr(97 + i // 26)} phone: +49 30 12345{i:02}") for i in range(60)]
+    rows += [(100, "Anna Schmidt phone: 030-1234"), (101, "order 12 phone: 030-1235"), (102, "phone: 030-1236"), (103, "order 12 of 030-1237")]
+    found = {row["doc_id"]: row["all"] for row in find_private_data(documents(rows)).select("doc_id", span_list("spans").alias("all")).collect()}
+    assert [found[i] for i in range(100, 104)] == ["phone:20:28", "phone:16:24", "phone:7:15", ""]
+
+
+def test_contexts_come_from_the_text_before(documents):
+    # Made-up numbers: one that a rule finds and one that none does, in the same place.
+    rows = [(1, "order 12 phone: +49 30 1234567"), (2, "order 12 phone: 030-1234"), (3, "a1 b2 030-1234"), (4, "a1 b2 x@y.de"), (5, "c (x@y.de")]
+    found = identifiers(documents(rows)).where("value in ('+49 30 1234567', '030-1234', 'x@y.de')").collect()
+    label, other = ["phone:", "12 phone:"], ["b2", "a1 b2"]
+    assert {row["doc_id"]: row["contexts"] for row in found} == {1: label, 2: label, 3: other, 4: other, 5: None}
