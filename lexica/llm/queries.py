@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexica.llm import languages, lines, mixing, near_duplicates, packing, private_data, quality, token_files, vectors
+from lexica.llm import (
+    languages, lines, manifest, mixing, near_duplicates, packing, private_data, quality, spellings, token_files, toxicity, vectors,
+)
 from lexica.llm.storage import stored
 from lexica.llm.tokens import read_vocabulary
 from lexica.session import scratch_path
@@ -13,15 +15,20 @@ from lexica.sources.tables import table_path
 
 
 GOOD = 0.3  # least quality score of a document worth keeping
+TOXIC = 0.7  # least toxicity score of a document to leave out
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, "documents"))
 
 
-def _held_out() -> Column:
-    """A fifth of the documents, from which no classifier learns."""
-    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(False)).alias("held_out")
+def _id_checksum() -> Column:
+    return F.crc32(F.col("doc_id").cast("string").cast("binary"))
+
+
+def _held_out(parts: int = 5, part: int = 0) -> Column:
+    """One of ``parts`` parts of the documents, from which a classifier doesn't learn."""
+    return F.coalesce(_id_checksum() % parts == part, F.lit(False)).alias("held_out")
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,3 +110,39 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     pieces = packing.pack_documents(documents(spark, data_dir), read_vocabulary())
     return pieces.select("doc_id", "start", "length", token_files.ids_crc32("ids").alias("ids_crc32"),
                          "doc_tokens", "sequence_id", "offset")
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The probability that each document is toxic, predicted from its text."""
+    words = documents(spark, data_dir).select("doc_id", _held_out(3, 1), toxicity.word_slots(F.col("text")).alias("slots"))
+    labels = spark.read.parquet(table_path(data_dir, "labels")).where("toxic is not null")
+    known = labels.groupBy("doc_id").agg(F.avg("toxic").alias("toxic"))
+    model = toxicity.train_toxicity(words.where("not held_out").join(known, "doc_id").select("slots", "toxic"))
+    scored = words.select("doc_id", "held_out", toxicity.toxicity_score(F.col("slots"), model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= TOXIC).cast("int"))
+
+
+def document_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's proof of belonging to the table, tried on texts of which half have lost their line breaks."""
+    columns = ["doc_id", "source", "lang", "n_chars", "text"]
+    docs = documents(spark, data_dir).select(*columns)
+    altered = F.coalesce(_id_checksum() % 2 == 0, F.lit(False))
+    text = F.when(altered, F.translate("text", "\n", "")).otherwise(F.col("text"))
+    leaves = docs.select("doc_id", "source", manifest.leaf_hash(*columns).alias("hash"), manifest.leaf_hash(*columns[:-1], text).alias("found"))
+    proofs = manifest.merkle_paths(leaves, ["doc_id"], scratch_path(spark, "manifest"))
+    proofs = proofs.withColumn("folded_root", manifest.folded(F.col("found"), F.col("path")))
+    root = F.element_at("roots", -1)
+    return proofs.select("doc_id", F.col("hash").alias("leaf"), F.col("roots")[0].alias("subroot"), root.alias("root"),
+                         F.sha2(manifest.proof_text(F.col("path")), 256).alias("proof_sha256"), "folded_root",
+                         (F.col("folded_root") == root).alias("verified"))
+
+
+def grouped_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of all documents with the frequent spelling each stands for, after one in 199 has lost a letter."""
+    runs = documents(spark, data_dir).select("doc_id", F.explode(spellings.letter_runs(F.col("text"))).alias("run"))
+    checksum = F.crc32(F.concat_ws(":", F.coalesce(F.col("doc_id").cast("string"), F.lit("")), "run").cast("binary"))
+    runs = runs.withColumn("checksum", checksum)
+    lost = (F.col("checksum") % F.length("run")).cast("int")
+    shorter = F.concat(F.substring(F.col("run"), F.lit(1), lost), F.substring(F.col("run"), lost + 2, F.length("run")))
+    words = runs.select(F.when(F.col("checksum") % 199 == 0, shorter).otherwise(F.col("run")).alias("word"))
+    return spellings.spelling_groups(stored(spellings.word_counts(words), "word-counts"))
