@@ -115,9 +115,9 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The probability that each document is toxic, predicted from its text."""
     words = documents(spark, data_dir).select("doc_id", _held_out(3, 1), toxicity.word_slots(F.col("text")).alias("slots"))
-    labels = spark.read.parquet(table_path(data_dir, "labels")).where("toxic is not null")
-    known = labels.groupBy("doc_id").agg(F.avg("toxic").alias("toxic"))
-    model = toxicity.train_toxicity(words.where("not held_out").join(known, "doc_id").select("slots", "toxic"))
+    labels = spark.read.parquet(table_path(data_dir, "labels")).where(~_held_out(3, 1))
+    known = words.join(F.broadcast(toxicity.sampled_labels(labels)), "doc_id")
+    model = toxicity.train_toxicity(known.select("slots", "toxic"))
     scored = words.select("doc_id", "held_out", toxicity.toxicity_score(F.col("slots"), model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= TOXIC).cast("int"))
 

@@ -23,6 +23,7 @@ from lexica.llm.storage import pieces, stored, summed
 SLOTS = 1 << 20  # for hashed words
 KEPT = 4096  # slots that a model uses at most, those with the most evidence
 EVIDENCE = 15.0  # least log-likelihood ratio between a slot and the labels
+LABELLED = 200_000  # documents that a model learns from, about; others with labels are left out at random
 FACTORS = 4  # length of each slot's vector
 ROUNDS = 20  # passes over the labelled rows
 STEP = 0.1
@@ -85,6 +86,16 @@ def _kept_slots(rows: DataFrame, count: float, toxic: float) -> tuple[np.ndarray
     return np.array([slot for slot, _ in best], np.int64), np.array([shift for _, shift in best])
 
 
+def sampled_labels(labels: DataFrame) -> DataFrame:
+    """``doc_id, toxic`` of about ``LABELLED`` documents of ``labels``, or of all if there are fewer.
+
+    Repeated labels of a document are averaged.  The result is small enough to be sent to every task.
+    """
+    known = labels.where("toxic is not null and doc_id is not null").groupBy("doc_id").agg(F.avg("toxic").alias("toxic"))
+    share = LABELLED / max(known.count(), LABELLED)
+    return known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000)
+
+
 def train_toxicity(labelled: DataFrame) -> ToxicityModel:
     """Fit a model on ``labelled`` (slots, toxic from 0 to 1); rows without a label are left out.
 
