@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from lexica.functions.joins import join_small
 from lexica.operators import search as search_ops
 from lexica.operators import weights as weight_ops
+from lexica.operators.corrections import suggest_terms
 from lexica.operators.ranking import top_k_per_group
 from lexica.operators.tokenize import tokenize
 from lexica.plans import corpus as corpus_plans
@@ -80,6 +81,17 @@ def unknown_query_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     return asked.join(vocabulary, "term", "left_anti")
 
 
+def correct_query_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``term, suggestion, distance, df, n_requests``: a corpus term for each query term that no document holds.
+
+    Terms that no corpus term is similar to have no row.
+    """
+    asked = popular_query_terms(spark, data_dir).select("term", "n_requests")
+    vocabulary = fixed(corpus_plans.document_frequency(spark, data_dir))
+    unknown = fixed(asked.join(vocabulary, "term", "left_anti"))
+    return suggest_terms(unknown, vocabulary).join(unknown, "term")
+
+
 def _hour_of(ts):
     micros_per_hour = 3_600_000_000
     return F.timestamp_micros(F.floor(F.unix_micros(ts) / micros_per_hour) * micros_per_hour)
