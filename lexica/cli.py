@@ -22,7 +22,7 @@ import sys
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from lexica.functions.text import is_hidden
+from lexica.functions.text import base_name, is_hidden
 from lexica.operators import search as search_ops
 from lexica.operators import weights as weight_ops
 from lexica.operators.ranking import global_positions
@@ -33,7 +33,9 @@ from lexica.sources.sinks import write_ranked, write_scores, write_term_table
 
 
 def _counts(spark: SparkSession, inputs):
-    return weight_ops.doc_word_count(corpus_src.read_corpus(corpus_src.read_text_corpus(spark, inputs)))
+    # Files in a folder are never delivered twice, so no line has to be looked for again.
+    lines = corpus_src.read_text_corpus(spark, inputs)
+    return weight_ops.doc_word_count(lines.select(base_name(F.col("path")).alias("doc_id"), "line"))
 
 
 def word_count(spark: SparkSession, inputs, out: str) -> None:

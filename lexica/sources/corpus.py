@@ -8,7 +8,7 @@ in different folders form one document.  Hidden files (base name starting with
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lexica.functions.text import base_name, decoded_path, is_hidden, local_path
@@ -51,27 +51,54 @@ def corpus_size_value(files: DataFrame, lines: DataFrame) -> int:
     return int(corpus_size(files, lines).first()["n_docs"])
 
 
-def read_text_corpus(spark, paths) -> DataFrame:
+def read_text_corpus(spark, paths, subfolders: bool = False) -> DataFrame:
     """Read plain text files as corpus lines: ``path, offset, line, read_at``.
 
-    ``paths`` is a list of files, folders or globs.  Each file becomes one
-    document named by its base name; lines end at LF, CR or CRLF.  The text
-    source splits large files, so one big file is read by many tasks.  Every
-    line gets a unique ``offset`` key (not a byte offset); files read from a
-    folder are never re-delivered, so the key only has to be unique.
+    ``paths`` is a list of files, folders or globs; files in subfolders are read only
+    with ``subfolders``.  Each file becomes one document named by its base name.  Lines end at LF, CR or CRLF
+    and nowhere else; a line end that closes the file starts no further line.
+    ``offset`` is the number of bytes in the file before the line, 0 for the first one.
+    A byte order mark is not text, but counts in later offsets.
+
+    Large files are read in pieces by many tasks, each up to an LF.  A line's offset is
+    the length of the pieces before its own and of the lines before it in its piece.
+    Jobs that don't use the offset don't pay for it.
     """
     if isinstance(paths, str):
         paths = [paths]
-    text = spark.read.text(list(paths))
-    return text.select(
-        decoded_path(F.col("_metadata.file_path")).alias("path"),
-        F.monotonically_increasing_id().alias("offset"),
-        F.col("value").alias("line"),
-        F.col("_metadata.file_modification_time").alias("read_at"),
+    text = spark.read.option("recursiveFileLookup", subfolders).text(list(paths), lineSep="\n")
+    meta = F.col("_metadata")
+    rows = text.select(
+        meta["file_path"].alias("file"), meta["file_block_start"].alias("piece"), meta["file_size"].alias("file_size"),
+        F.monotonically_increasing_id().alias("row"), F.col("value"),
+    ).where(~is_hidden(F.col("file")))
+
+    # A row ends at an LF; the CR before it, or at the end of the file, belongs to the same line end.
+    closed = F.col("value").endswith("\r")
+    inner = F.when(closed, F.substring("value", F.lit(1), F.length("value") - 1)).otherwise(F.col("value"))
+    lines = rows.select("file", "piece", "row", closed.alias("closed"), F.size(F.split(inner, "\r")).alias("n"),
+                        F.posexplode(F.split(inner, "\r")).alias("place", "line"))
+    last = F.col("closed") & (F.col("place") == F.col("n") - 1)
+    length = F.octet_length("line") + 1 + last.cast("int")
+    before = Window.partitionBy("file", "piece").orderBy("row", "place").rowsBetween(Window.unboundedPreceding, -1)
+    lines = lines.withColumn("inside", F.coalesce(F.sum(length).over(before), F.lit(0)))
+
+    pieces = rows.groupBy("file", "piece").agg(F.sum(F.octet_length("value") + 1).alias("length"), F.max("file_size").alias("file_size"))
+    earlier = Window.partitionBy("file").orderBy("piece").rowsBetween(Window.unboundedPreceding, -1)
+    start, total = F.coalesce(F.sum("length").over(earlier), F.lit(0)), F.sum("length").over(Window.partitionBy("file"))
+    # The reader drops a byte order mark, so such a file has three more bytes than its rows (one of which may lack its LF).
+    mark = F.when((F.col("file_size") - total).isin(2, 3), 3).otherwise(0)
+    pieces = pieces.select("file", "piece", start.alias("start"), mark.alias("mark"))
+
+    offset = F.col("start") + F.col("inside")
+    return lines.join(pieces, ["file", "piece"], "left").select(
+        decoded_path(F.col("file")).alias("path"),
+        F.when(offset > 0, offset + F.col("mark")).otherwise(0).cast("bigint").alias("offset"),
+        "line", F.current_timestamp().alias("read_at"),
     )
 
 
-def list_text_files(spark, paths) -> DataFrame:
+def list_text_files(spark, paths, subfolders: bool = False) -> DataFrame:
     """The listing of plain text files: ``path, size_bytes, modified_at, owner``.
 
     Empty files are listed too, so they count in N.  Spark's file sources
@@ -84,7 +111,7 @@ def list_text_files(spark, paths) -> DataFrame:
 
     if isinstance(paths, str):
         paths = [paths]
-    scan = spark.read.format("binaryFile").load(list(paths))
+    scan = spark.read.format("binaryFile").option("recursiveFileLookup", subfolders).load(list(paths))
     read = scan.select(
         local_path(F.col("path")).alias("path"),
         F.col("length").alias("size_bytes"),
