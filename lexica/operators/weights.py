@@ -6,7 +6,7 @@
     idf(t)      = log10(1 + (N div df(t)))      whole-number division
     tfidf(t, d) = tf(t, d) * idf(t)
 
-All functions are lazy DataFrame transformations.  Counting aggregates
+All functions but ``stored_tfidf_weights`` are lazy DataFrame transformations.  Counting aggregates
 partially before the shuffle, so only one row per (term, document) and map
 task crosses the network.  df is taken from the count table with
 ``count("cnt")`` so that the count table is computed once and its exchange is
@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lexica.operators.tokenize import doc_terms
+from lexica.session import written
 
 
 def doc_word_count(corpus: DataFrame) -> DataFrame:
@@ -62,12 +63,24 @@ def inverse_document_frequency(dfs: DataFrame, n_docs) -> DataFrame:
 def tfidf_weights(tf: DataFrame, n_docs) -> DataFrame:
     """``term, doc_id, tf, df, idf, tfidf`` from a tf table and N.
 
-    The per-term statistics are joined back on ``term``.  The join is left to
-    adaptive execution: it becomes a broadcast join at run time when the term
-    table is small, and otherwise a sort-merge join whose skewed partitions
-    (terms held by most documents) are split.
+    The per-term statistics are joined back on ``term``, and both sides share one
+    shuffle of ``tf``.  Spark sends a small term table to every task; with a large one
+    all postings of a term meet in one task.  For a large ``tf`` that is stored, use
+    ``stored_tfidf_weights``.
     """
-    idf = inverse_document_frequency(document_frequency(tf, "tf"), n_docs)
+    return _weighted(tf, inverse_document_frequency(document_frequency(tf, "tf"), n_docs))
+
+
+def stored_tfidf_weights(tf: DataFrame, n_docs) -> DataFrame:
+    """``tfidf_weights`` of a stored tf table, with the postings of common terms split over many tasks.
+
+    The term statistics are written before they are joined, which leaves adaptive
+    execution free to split a term's postings; it can't while both sides share a shuffle.
+    """
+    return _weighted(tf, written(inverse_document_frequency(document_frequency(tf, "tf"), n_docs), "term-weights"))
+
+
+def _weighted(tf: DataFrame, idf: DataFrame) -> DataFrame:
     joined = tf.join(idf, "term")
     return joined.select(
         "term", "doc_id", "tf", "df", "idf", (F.col("tf") * F.col("idf")).alias("tfidf")

@@ -135,7 +135,7 @@ def tfidf_index_job(spark: SparkSession, data_dir: str, tf_out: str | None = Non
     n_docs = n_docs_of(spark, data_dir)
     tf = fixed(corpus_tf(spark, data_dir))
     write_term_table(tf, tf_out or scratch_path(spark, "tf"), "tf")
-    weights = weight_ops.tfidf_weights(tf, n_docs)
+    weights = fixed(weight_ops.stored_tfidf_weights(tf, n_docs))
     write_term_table(weights, index_out or scratch_path(spark, "tfidf"), "tfidf")
     return weights
 

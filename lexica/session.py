@@ -74,6 +74,17 @@ def fixed(df):
     return df.checkpoint(eager=True)
 
 
+def written(df, name: str):
+    """Write ``df`` as a table in the shared folder and continue from there.
+
+    Unlike ``fixed`` this forgets how the rows were spread, so a later join deals both
+    of its sides anew instead of bringing the larger one into the shape of this one.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, not yet existing folder under the shared checkpoint folder."""
     root = checkpoint_dir(spark)

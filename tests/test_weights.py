@@ -1,11 +1,13 @@
 """Counts, tf, df, idf and TF-IDF on a corpus worked by hand."""
 
 import math
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from lexica.operators import weights as W
+from lexica.session import fixed
 from lexica.sources import corpus as C
 from tests.helpers import corpus_tables
 
@@ -85,3 +87,22 @@ def test_document_frequency_reuses_one_tokenizing_pass(spark, tables):
     final = plan.split("== Initial Plan ==")[0]
     assert final.count("Generate ") == 1 or "ReusedExchange" in final
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_common_term_is_split_over_tasks(spark):
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
+                "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+                "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256k"}
+    before = {name: spark.conf.get(name, None) for name in settings}
+    term = F.when(F.col("id") % 10 > 0, "the").otherwise(F.concat(F.lit("t"), F.col("id") % 5000))
+    tf = fixed(spark.range(0, 300_000, 1, 16).select(term.alias("term"), F.col("id").cast("string").alias("doc_id"), F.lit(1.0).alias("tf")))
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        tasks = W.stored_tfidf_weights(tf, 300_000).select("doc_id", "tfidf", F.spark_partition_id().alias("task")).collect()
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+    assert len(tasks) == 300_000
+    assert max(Counter(row["task"] for row in tasks).values()) < 100_000
