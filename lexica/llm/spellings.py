@@ -39,35 +39,37 @@ def word_counts(words: DataFrame) -> DataFrame:
     return counts.where(F.col("n") >= LEAST_COUNT)
 
 
-def letter_counts(words: list[str]) -> np.ndarray:
-    """How often each letter occurs in each word, one row a word."""
-    lengths = np.array([len(word) for word in words], np.int64)
-    codes = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32).astype(np.int64)
-    letters = np.where(codes >= 0xC0, codes - 0xC0 + 26, codes - ord("a"))
-    cells = np.repeat(np.arange(len(words)), lengths) * LETTERS + letters
-    return np.bincount(cells, minlength=len(words) * LETTERS).reshape(-1, LETTERS).astype(np.float32)
-
-
-def one_edit_apart(a: str, b: str) -> bool:
-    """Whether one inserted, deleted or replaced code point turns ``a`` into ``b``."""
-    if len(a) > len(b):
-        a, b = b, a
-    if len(b) - len(a) > 1 or a == b:
-        return False
-    same = next((i for i, (x, y) in enumerate(zip(a, b)) if x != y), len(a))
-    return a[same + (len(a) == len(b)) :] == b[same + 1 :]
-
-
-def near_pairs(left: list[str], right: list[str]) -> Iterator[tuple[int, int]]:
-    """Places of all pairs of a left and a right word that are one edit apart."""
+def letters(words: list[str]) -> np.ndarray:
+    """The letters of words of equal length as numbers, one row a word."""
+    codes = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32).reshape(len(words), -1)
+    return np.where(codes >= 0xC0, codes - 0xC0 + 26, codes - ord("a")).astype(np.uint8)
+
+
+def letter_counts(rows: np.ndarray) -> np.ndarray:
+    """How often each letter occurs in each row."""
+    cells = np.arange(len(rows))[:, None] * LETTERS + rows
+    return np.bincount(cells.ravel(), minlength=len(rows) * LETTERS).reshape(-1, LETTERS).astype(np.float32)
+
+
+def one_edit_apart(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """For each row of ``a`` and ``b``, whether one inserted or replaced letter turns it into the other."""
+    if a.shape[1] == b.shape[1]:
+        return (a != b).sum(1) == 1
+    start = np.logical_and.accumulate(a == b[:, :-1], axis=1).sum(1)
+    end = np.logical_and.accumulate((a == b[:, 1:])[:, ::-1], axis=1).sum(1)
+    return start + end >= a.shape[1]
+
+
+def near_pairs(left: np.ndarray, right: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Rows of ``left`` and of ``right`` (as long, or longer by one) that are one edit apart."""
     counts, others = letter_counts(left), letter_counts(right)
     squares = (others**2).sum(1)
     for start in range(0, len(left), SLICE):
         part = counts[start : start + SLICE]
         distances = (part**2).sum(1)[:, None] + squares - 2 * (part @ others.T)
-        for i, j in np.argwhere((distances > 0.5) & (distances < 2.5)):
-            if one_edit_apart(left[start + i], right[j]):
-                yield start + int(i), int(j)
+        i, j = np.nonzero((distances > 0.5) & (distances < 2.5))
+        near = one_edit_apart(left[start + i], right[j])
+        yield start + i[near], j[near]
 
 
 def _blocks(words: DataFrame) -> DataFrame:
@@ -76,11 +78,11 @@ def _blocks(words: DataFrame) -> DataFrame:
     placed = grouped_positions(words.withColumn("size", F.length("word")), ["size"], [*common, F.col("word")], "place")
 
     def build(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
-        letters = letter_counts(table["word"].to_pylist()).astype(np.int32)
+        counts = letter_counts(letters(table["word"].to_pylist())).astype(np.int32)
         return pa.table({
             "size": pa.array([key[0].as_py()], pa.int32()), "part": [key[1].as_py()], "words": [table["word"].to_pylist()],
-            "counts": [table["n"].to_pylist()], "least": pa.array([letters.min(0).tolist()], pa.list_(pa.int32())),
-            "most": pa.array([letters.max(0).tolist()], pa.list_(pa.int32())),
+            "counts": [table["n"].to_pylist()], "least": pa.array([counts.min(0).tolist()], pa.list_(pa.int32())),
+            "most": pa.array([counts.max(0).tolist()], pa.list_(pa.int32())),
         })
 
     parts = placed.select("size", F.expr(f"(place - 1) div {BLOCK}").alias("part"), "word", "n").groupBy("size", "part")
@@ -91,6 +93,7 @@ def near_words(words: DataFrame) -> DataFrame:
     """``word, n, near, near_n`` for every pair, in both directions, of ``words`` (word, n) that are one edit apart."""
     blocks = stored(_blocks(words), "letter-blocks")
     ranges = blocks.select("size", "part", "least", "most")
+    # A block meets those of its own length and those with words longer by one.
     a, b = ranges.alias("a"), ranges.select(F.explode(F.array("size", F.col("size") - 1)).alias("partner"), "*").alias("b")
     # Counts in separate ranges are at least as far apart as the ranges, so such blocks hold no near words.
     gaps = F.zip_with(F.zip_with("a.least", "b.most", lambda x, y: x - y), F.zip_with("b.least", "a.most", lambda x, y: x - y),
@@ -106,19 +109,17 @@ def near_words(words: DataFrame) -> DataFrame:
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(batch.num_rows):
-                names = ("words", "counts", "other_words", "other_counts")
-                left, n, right, m = (batch[name][row].as_py() for name in names)
-                found = list(near_pairs(left, right))
-                i, j = [i for i, _ in found], [j for _, j in found]
-                yield pa.record_batch({
-                    "word": pa.array([left[x] for x in i], pa.string()), "n": pa.array([n[x] for x in i], pa.int64()),
-                    "near": pa.array([right[x] for x in j], pa.string()), "near_n": pa.array([m[x] for x in j], pa.int64()),
-                })
-
-    found = tasks.repartition("size", "part", "other_size", "other_part").mapInArrow(compare, "word string, n bigint, near string, near_n bigint")
-    # A block compared with itself gives both directions, two blocks give one.
-    return found.unionByName(found.select(F.col("near").alias("word"), F.col("near_n").alias("n"), F.col("word").alias("near"),
-                                          F.col("n").alias("near_n"))).distinct()
+                left, right = batch["words"][row].values, batch["other_words"][row].values
+                n, m = batch["counts"][row].values, batch["other_counts"][row].values
+                same = all(batch[name][row] == batch[f"other_{name}"][row] for name in ("size", "part"))
+                for i, j in near_pairs(letters(left.to_pylist()), letters(right.to_pylist())):
+                    if same:  # finds every pair twice
+                        i, j = i[i < j], j[i < j]
+                    a, b, x, y = left.take(pa.array(i)), right.take(pa.array(j)), n.take(pa.array(i)), m.take(pa.array(j))
+                    yield pa.record_batch({"word": a, "n": x, "near": b, "near_n": y})
+                    yield pa.record_batch({"word": b, "n": y, "near": a, "near_n": x})
+
+    return tasks.repartition("size", "part", "other_size", "other_part").mapInArrow(compare, "word string, n bigint, near string, near_n bigint")
 
 
 def spelling_groups(words: DataFrame) -> DataFrame:
