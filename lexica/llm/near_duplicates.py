@@ -23,7 +23,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lexica.functions.joins import join_small
 from lexica.llm.components import connected_components
 from lexica.llm.storage import pieces, stored, summed
 from lexica.llm.words import chunks, mixed, word_hashes, word_spans
@@ -34,6 +33,7 @@ COUNTERS = 1 << 20  # approximate shingle frequencies; they order shingles and n
 COMMON = 5  # percent of a set's size: the first shingles that it has in common with any similar set
 PEELINGS = 2  # times that sets with too few shared shingles drop out
 BLOCK_SHINGLES = 1 << 20  # of a cluster that one block holds, 8 MB
+FILTER_BITS = 26  # of a key that are looked up: at most 2**20 numbers of 64 flags, however many keys there are
 PLACES = np.random.default_rng(7).integers(1, 1 << 62, SHINGLE_WORDS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -240,6 +240,17 @@ def linked_sets(sets: DataFrame, similarity: int) -> DataFrame:
     return sets.groupBy("cluster", "task").applyInArrow(search, "a bigint, b bigint").where("a != b")
 
 
+def likely_members(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The ``rows`` (key, ...) whose key is in ``keys`` (key), and a few others.
+
+    Only flags for the first bits of the keys are sent to every task, so their size is bounded.
+    """
+    place = F.shiftrightunsigned("key", 64 - FILTER_BITS)
+    word, bit = F.shiftright(place, 6), place.bitwiseAND(F.lit(63)).cast("int")
+    flags = keys.groupBy(word.alias("word")).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)).alias("flags"))
+    return rows.withColumn("word", word).join(F.broadcast(flags), "word").where(F.getbit("flags", bit) == 1).drop("word", "flags")
+
+
 def document_groups(docs: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
     """``key, doc_id, n_shingles, group`` for each of ``docs`` (doc_id, text).
 
@@ -259,7 +270,8 @@ def document_groups(docs: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
     def shingles(texts: pa.Array) -> pa.Array:
         return pa.array([x.tobytes() for x in shingle_sets(texts)], pa.binary())
 
-    texts = join_small(docs.select(_document_key().alias("key"), "text"), chosen.select("key", "cluster", "set_id", "tasks"), "key")
+    texts = likely_members(docs.select(_document_key().alias("key"), "text"), chosen.select("key"))
+    texts = texts.join(chosen.select("key", "cluster", "set_id", "tasks").hint("merge"), "key")
     sets = texts.select("cluster", "set_id", "tasks", shingles("text").alias("shingles"))
     sets = sets.select("cluster", "set_id", "shingles", F.inline("tasks"))
     linked = connected_components(linked_sets(sets, similarity))
