@@ -107,8 +107,8 @@ def document_token_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in training sequences of 1024 tokens."""
-    pieces = packing.pack_documents(documents(spark, data_dir), read_vocabulary())
-    return pieces.select("doc_id", "start", "length", token_files.ids_crc32("ids").alias("ids_crc32"),
+    pieces = packing.packed_pieces(documents(spark, data_dir), read_vocabulary())
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"),
                          "doc_tokens", "sequence_id", "offset")
 
 

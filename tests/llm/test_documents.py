@@ -140,6 +140,21 @@ def test_packing_holds_every_id_once(open_sequences):
         assert np.concatenate([piece[3] for piece in own]).tolist() == ids.tolist()
 
 
+def test_rests_of_all_partitions_are_merged(documents, vocabulary, monkeypatch):
+    monkeypatch.setattr(packing, "MERGED_PARTS", 3)  # takes three levels for 12 partitions
+    rows = [(i, "some words " * (1 + i % 7)) for i in range(90)]
+    found = packing.pack_documents(documents(rows).repartition(12), vocabulary, length=64).collect()
+    sizes, ids = {}, {}
+    for row in sorted(found, key=lambda row: (row["doc_id"], row["start"])):
+        sizes[row["sequence_id"]] = sizes.get(row["sequence_id"], 0) + row["length"]
+        assert row["start"] == len(ids.setdefault(row["doc_id"], []))
+        ids[row["doc_id"]] += row["ids"]
+    assert ids == {doc_id: encode(text, vocabulary).tolist() for doc_id, text in rows}
+    short = [size for size in sizes.values() if size != 64]
+    assert len(set(short)) == len(short) and sum(short) < 64  # one rest, in different powers of two
+    assert all(size & (size - 1) == 0 for size in short)
+
+
 def test_packed_documents(documents, vocabulary):
     rows = list(enumerate(ODD_TEXTS)) + [(None, "no id")]
     found = packing.pack_documents(documents(rows), vocabulary, length=64).collect()
