@@ -102,6 +102,29 @@ def test_a_very_long_document_leaves_no_gap(documents):
     assert taken == dict.fromkeys(taken, 1000)
 
 
+def test_rates_stay_closest_to_one_copy_each(spark):
+    # Less than half, and more than all, of the words of the same documents; one is very long.
+    sizes = {10: 40, 100: 20, 700: 3, 50_000: 1}
+    total = sum(size * n for size, n in sizes.items())
+    wanted = {"less": 0.03 * total, "more": 1.4 * total, "all": 2.0 * total}
+    counts = spark.createDataFrame([(g, size, n) for g in wanted for size, n in sizes.items()], "group string, size bigint, documents bigint")
+    targets = spark.createDataFrame([(g, total, target) for g, target in wanted.items()], "group string, source_size bigint, target double")
+    for group, multiplier in mixing.multipliers(counts, targets).collect():
+        rates = {size: np.exp(min(np.log(2), multiplier * size)) for size in sizes}
+        assert sum(size * n * rates[size] for size, n in sizes.items()) == pytest.approx(wanted[group], rel=1e-3)
+        assert sorted(rates.values(), reverse=group == "less") == list(rates.values())
+
+
+def test_mixed_sources_of_whole_tables(spark, data_root):
+    rows = queries.mixed_documents(spark, f"{data_root}/sf0.01").collect()
+    taken = {}
+    for row in rows:
+        assert 0 <= row["taken"] <= 2 * row["size"]
+        key = row["source_size"], row["target"]
+        taken[key] = taken.get(key, 0) + row["taken"]
+    assert all(abs(words - target) <= 0.005 * target for (_, target), words in taken.items())
+
+
 def test_ids_equal_the_tokenizers_library(vocabulary):
     tokenizers = pytest.importorskip("tokenizers")
     tokenizer = tokenizers.Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
