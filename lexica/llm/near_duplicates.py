@@ -4,7 +4,8 @@
 2. In any order of all shingles, two similar sets share several of the first
    shingles of each.  So a set that shares fewer of its own with any other sets
    is alone.  Without these sets others share less, and some of them drop out
-   too.  What is left forms candidate clusters of sets that share a shingle.
+   too.  What is left forms candidate clusters of sets that share enough with one
+   another; phrases that many sets share by chance don't join them to one cluster.
 3. Each cluster is searched by a signature tree.  A node holds the OR of its
    sets' bitmaps and their range of sizes, which bound the overlap of any set of
    one node with any of another.  Two nodes are compared part by part only while
@@ -32,6 +33,7 @@ SIMILARITY = 80  # percent of the union that two linked sets share at least
 COUNTERS = 1 << 20  # approximate shingle frequencies; they order shingles and never decide a link
 COMMON = 5  # percent of a set's size: the first shingles that it has in common with any similar set
 PEELINGS = 2  # times that sets with too few shared shingles drop out
+PAIRED = 128  # sets that hold a shingle, at most, for their pairs to be counted
 BLOCK_SHINGLES = 1 << 20  # of a cluster that one block holds, 8 MB
 FILTER_BITS = 26  # of a key that are looked up: at most 2**20 numbers of 64 flags, however many keys there are
 PLACES = np.random.default_rng(7).integers(1, 1 << 62, SHINGLE_WORDS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -175,20 +177,33 @@ class SignatureTree:
 def candidate_links(sets: DataFrame, similarity: int) -> DataFrame:
     """Links (a, b) that connect every two similar sets, and few others.
 
-    ``sets`` has set_id, n_shingles and ``rare``.  Each shared shingle links its sets to the smallest of them.
+    ``sets`` has set_id, n_shingles and ``rare``.  Two sets are linked when they share enough
+    of their first shingles with each other.  A shingle of very many sets links them to
+    the smallest of them instead, as there would be too many pairs.
     """
-    # A similar set may be smaller and so have fewer first shingles in common.
-    least = F.greatest(F.lit(1), F.floor(F.col("n_shingles") * (similarity * COMMON / 10000) - 1e-6))
-    links = sets.select("set_id", least.alias("least"), F.explode("rare").alias("shingle"))
+
+    def least(size: Column) -> Column:
+        # A similar set may be smaller and so have fewer first shingles in common.
+        return F.greatest(F.lit(1), F.floor(size * (similarity * COMMON / 10000) - 1e-6))
+
+    links = sets.select("set_id", "n_shingles", F.explode("rare").alias("shingle"))
     for _ in range(PEELINGS):
-        hubs = links.groupBy("shingle").agg(F.min("set_id").alias("hub"), F.max("set_id").alias("last"))
-        hubs = stored(hubs.where("hub < last").select("shingle", "hub"), "shared-shingles")
-        shared = stored(links.join(hubs, "shingle").distinct(), "shared-links")
-        enough = shared.groupBy("set_id").agg(F.count("*").alias("n"), F.first("least").alias("least")).where("n >= least")
-        links = shared.join(enough.select("set_id"), "set_id", "left_semi").drop("hub")
-    # The smallest set may have dropped out, so it is looked up among the remaining ones.
-    hubs = links.groupBy("shingle").agg(F.min("set_id").alias("b"))
-    return links.join(hubs, "shingle").select(F.col("set_id").alias("a"), "b")
+        shingles = links.groupBy("shingle").agg(F.min("set_id").alias("first"), F.max("set_id").alias("last"))
+        shingles = stored(shingles.where("first < last").select("shingle"), "shared-shingles")
+        shared = stored(links.join(shingles, "shingle").distinct(), "shared-links")
+        enough = shared.groupBy("set_id", "n_shingles").agg(F.count("*").alias("n")).where(F.col("n") >= least(F.col("n_shingles")))
+        links = shared.join(enough.select("set_id"), "set_id", "left_semi")
+    holders = links.groupBy("shingle").agg(F.min("set_id").alias("hub"), F.count("*").alias("holders"))
+    links = stored(links.join(holders, "shingle"), "remaining-links")
+    hubs = links.where(F.col("holders") > PAIRED).select(F.col("set_id").alias("a"), F.col("hub").alias("b"))
+
+    few = links.where(F.col("holders") <= PAIRED)
+    one = few.select("shingle", F.col("set_id").alias("a"), F.col("n_shingles").alias("size_a"))
+    other = few.select("shingle", F.col("set_id").alias("b"), F.col("n_shingles").alias("size_b"))
+    smaller, larger = F.least("size_a", "size_b"), F.greatest("size_a", "size_b")
+    pairs = one.join(other, "shingle").where((F.col("a") > F.col("b")) & (smaller * 100 >= larger * similarity))
+    pairs = pairs.groupBy("a", "b", larger.alias("larger")).agg(F.count("*").alias("n")).where(F.col("n") >= least(F.col("larger")))
+    return hubs.unionByName(pairs.select("a", "b"))
 
 
 def cluster_tasks(candidates: DataFrame, similarity: int) -> DataFrame:
