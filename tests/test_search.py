@@ -146,3 +146,29 @@ def test_batch_equals_single_searches(spark, index):
     assert 4 not in got and 5 not in got and 6 not in got
     top = S.top_k_batch(S.batch_scores(index, numbered), sets, numbered, 1).collect()
     assert sorted((r["query_id"], r["doc_id"]) for r in top) == [(1, "b.txt"), (2, "b.txt"), (3, "a.txt")]
+
+
+def test_best_scores_rank_like_all_scores_without_returning_them(spark, monkeypatch):
+    import random
+
+    from lexica.operators import best_hits
+    from tests.helpers import requests_table
+
+    monkeypatch.setattr(best_hits, "BLOCK_POSTINGS", 400)
+    monkeypatch.setattr(best_hits, "BLOCK_SETS", 3)
+    rng = random.Random(5)
+    documents = [f"{i:03}{name}" for i in range(300) for name in ("é", "z")]
+    rows = [(term, name, rng.choice([None, 0.0, 0.3000005, 0.3, 0.9, rng.random()]))
+            for term, share in (("the", 1.0), ("of", 0.8), ("rare", 0.01)) for name in documents if rng.random() < share]
+    index = spark.createDataFrame(rows, "term string, doc_id string, tfidf double")
+    asked = [["the"], ["of", "the"], ["rare"], ["rare", "the", "new"], ["new"], ["of"], []]
+    sets = S.request_term_sets(requests_table(spark, [(i, terms, None) for i, terms in enumerate(asked)]))
+    numbered = S.number_query_sets(sets)
+
+    def ranking(scores):
+        hits = S.top_k_batch(scores, sets, numbered, 5).collect()
+        return sorted((r["query_id"], r["position"], r["doc_id"], round(r["score"], 9)) for r in hits)
+
+    best = S.best_scores(index, numbered, 5)
+    assert ranking(best) == ranking(S.batch_scores(index, numbered))
+    assert best.count() < 300
