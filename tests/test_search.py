@@ -172,3 +172,15 @@ def test_best_scores_rank_like_all_scores_without_returning_them(spark, monkeypa
     best = S.best_scores(index, numbered, 5)
     assert ranking(best) == ranking(S.batch_scores(index, numbered))
     assert best.count() < 300
+
+
+def test_best_line_holds_most_terms_and_comes_first(spark):
+    from lexica.operators.best_hits import best_lines
+
+    lines = {("d", "a/d", 9): "x y", ("d", "a/d", 20): "y x z", ("d", "b/d", 0): "x z y", ("e", "c/e", 0): "z", ("e", "c/e", 5): "x", ("e", "B/e", 7): "x"}
+    held = spark.createDataFrame([(doc, term, path, at) for (doc, path, at), line in lines.items() for term in line.split()],
+                                 "doc_id string, term string, path string, offset bigint")
+    asked = [(1, "d", "x"), (2, "d", "xyz"), (3, "d", "zq"), (1, "e", "x"), (4, "e", "xz"), (5, "e", "q"), (5, "f", "x")]
+    wanted = spark.createDataFrame([(i, doc, term) for i, doc, terms in asked for term in terms], "set_id bigint, doc_id string, term string")
+    assert sorted(map(tuple, best_lines(held, wanted).collect())) == [
+        (1, "d", "a/d", 9, 1), (1, "e", "B/e", 7, 1), (2, "d", "a/d", 20, 3), (3, "d", "a/d", 20, 1), (4, "e", "B/e", 7, 1)]
