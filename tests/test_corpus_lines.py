@@ -3,6 +3,7 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from lexica.operators.weights import doc_word_count
 from lexica.sources.corpus import visible_lines
@@ -34,3 +35,14 @@ def test_every_copy_is_dropped(spark):
     counts = {(r["term"], r["doc_id"]): r["cnt"] for r in doc_word_count(visible_lines(lines)).collect()}
     assert counts[("beta", "one.txt")] == 3
     assert not any(doc == "_hidden" for _, doc in counts)
+
+
+def test_tasks_hold_whole_stretches_of_a_file_and_grow_in_number(spark, monkeypatch):
+    files = {f"/c/file-{i}.txt": "\n".join(f"line {n}" for n in range(40)) for i in range(20)}
+    lines, _ = corpus_tables(spark, files, repeat=("/c/file-3.txt",))
+    monkeypatch.setattr("lexica.sources.corpus.TASK_LINES", 20)
+    placed = visible_lines(lines).withColumn("task", F.spark_partition_id())
+    assert placed.count() == 800
+    per_file = placed.groupBy("path").agg(F.count_distinct("task").alias("tasks"))
+    assert {r["tasks"] for r in per_file.collect()} == {1}
+    assert visible_lines(lines).rdd.getNumPartitions() == 840 // 20
