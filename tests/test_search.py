@@ -173,6 +173,11 @@ def test_best_scores_rank_like_all_scores_without_returning_them(spark, monkeypa
     assert ranking(best) == ranking(S.batch_scores(index, numbered))
     assert best.count() < 300
 
+    monkeypatch.setattr(best_hits, "BLOCK_POSTINGS", 10)  # over a hundred blocks; each has documents for most sets
+    best = S.best_scores(index, numbered, 5)
+    assert ranking(best) == ranking(S.batch_scores(index, numbered))
+    assert best.count() < 200
+
 
 def test_best_line_holds_most_terms_and_comes_first(spark):
     from lexica.operators.best_hits import best_lines
