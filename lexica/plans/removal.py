@@ -3,7 +3,7 @@
 An index that can forget keeps the term counts of every file beside its weights:
 
     <store>/files    path, owner              the visible files, which make up N
-    <store>/counts   path, doc_id, term, cnt
+    <store>/counts   path, doc_id, term, cnt  of each stretch of a file
     <store>/tf, <store>/index                 as in every index store
 
 Removing files writes a new store from the counts of the others, without reading any
@@ -38,8 +38,10 @@ def build_file_store(files: DataFrame, lines: DataFrame, store: str) -> DataFram
     """Index ``lines`` into a new store that files can be removed from; return its index."""
     owners = files.groupBy("path").agg(F.max("owner").alias("owner"))
     paths = corpus_src.visible_paths(files, lines).join(owners, "path", "left")
-    occurrences = doc_terms(corpus_src.visible_lines(lines), "path")
-    return _write_store(paths, occurrences.groupBy("path", "doc_id", "term").agg(F.count("*").alias("cnt")), store)
+    # Stretches of a file are counted where they were read, without an exchange.
+    occurrences = doc_terms(corpus_src.stretches(lines), "path", "stretch")
+    counts = occurrences.groupBy("path", "stretch", "doc_id", "term").agg(F.count("*").alias("cnt")).drop("stretch")
+    return _write_store(paths, counts, store)
 
 
 def remove_owner(spark: SparkSession, store: str, owner: str, new_store: str) -> DataFrame:
