@@ -67,3 +67,20 @@ def test_corpus_clusters_match_numpy(spark, data_root, scale):
         docs.setdefault(r["doc_id"], {})[r["term"]] = r["tfidf"]
     got = {r["doc_id"]: r["cluster"] for r in analysis.cluster_documents(spark, data_dir).collect()}
     assert got == brute_kmeans(docs, 8)
+
+
+def test_each_posting_meets_all_centers_in_one_row(spark, monkeypatch):
+    from lexica.operators import vectors as V
+
+    joined = []
+
+    def watched(big, small, on, **bound):
+        joined.append((small.count(), small.select(on).distinct().count()))
+        return big.join(small, on)
+
+    monkeypatch.setattr(V, "join_small", watched)
+    vectors = spark.createDataFrame([("a", "x", 1.0), ("b", "x", 0.6), ("b", "y", 0.8), ("c", "z", 1.0)], "doc_id string, term string, w double")
+    centers = spark.createDataFrame([(0, "x", 1.0), (1, "x", 0.6), (1, "y", 0.8)], "cluster int, term string, c double")
+    found = V.assign(vectors, vectors.select("doc_id").distinct(), centers, 2)
+    assert {r["doc_id"]: r["cluster"] for r in found.collect()} == {"a": 0, "b": 1, "c": 0}
+    assert joined == [(2, 2)]
