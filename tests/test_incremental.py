@@ -95,3 +95,17 @@ def test_index_update_matches_rebuild_and_rewrites_few_buckets(spark, out_dir):
     index = I.update_index(spark, store, 5, buckets=8)
     assert as_set(index, "term", "doc_id", "tfidf") == as_set(W.tfidf_weights(full_tf(spark, ROWS), 5),
                                                               "term", "doc_id", "tfidf")
+
+
+def test_stored_postings_stay_in_place_when_weighted(spark):
+    from lexica.operators.weights import stored_tfidf_weights
+
+    tf = spark.createDataFrame([("a", "one", 1.0), ("a", "two", 1.0), ("b", "two", 2.0)], "term string, doc_id string, tf double")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        weights = stored_tfidf_weights(tf, 2)
+        assert "hashpartitioning" not in weights._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert {(r["term"], r["doc_id"], r["df"]) for r in weights.collect()} == {("a", "one", 2), ("a", "two", 2), ("b", "two", 1)}
