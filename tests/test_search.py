@@ -189,3 +189,31 @@ def test_best_line_holds_most_terms_and_comes_first(spark):
     wanted = spark.createDataFrame([(i, doc, term) for i, doc, terms in asked for term in terms], "set_id bigint, doc_id string, term string")
     assert sorted(map(tuple, best_lines(held, wanted).collect())) == [
         (1, "d", "a/d", 9, 1), (1, "e", "B/e", 7, 1), (2, "d", "a/d", 20, 3), (3, "d", "a/d", 20, 1), (4, "e", "B/e", 7, 1)]
+
+
+def test_full_rankings_equal_sorted_scores_in_any_blocks(spark, monkeypatch):
+    import random
+
+    from lexica.operators import full_rankings
+    from tests.helpers import requests_table
+
+    monkeypatch.setattr(full_rankings, "BLOCK_POSTINGS", 100)
+    monkeypatch.setattr(full_rankings, "PART_REQUESTS", 3)
+    monkeypatch.setattr(full_rankings, "BATCH_ROWS", 50)
+    rng = random.Random(3)
+    documents = [f"{i:03}{name}" for i in range(100) for name in ("é", "z")]
+    rows = [(term, name, rng.choice([None, 0.0, 0.3000005, 1.0000005, 0.3, rng.random()]))
+            for term, share in (("the", 1.0), ("of", 0.8), ("rare", 0.02)) for name in documents if rng.random() < share]
+    index = spark.createDataFrame(rows, "term string, doc_id string, tfidf double")
+    asked = [["the"], ["of", "the"], ["rare"], ["rare", "the", "new"], ["new"], ["The"], [], *[["the", "of"]] * 9]
+    sets = S.request_term_sets(requests_table(spark, [(i, terms, None) for i, terms in enumerate(asked)]))
+    numbered = S.number_query_sets(sets)
+
+    def hits(ranking):
+        return sorted((r["query_id"], r["position"], r["doc_id"], round(r["score"], 9)) for r in ranking.collect())
+
+    found = S.rank_requests(index, sets, numbered)
+    assert hits(found) == hits(S.rank_batch(S.batch_scores(index, numbered), sets, numbered))
+    # Only counts of equal scores may be grouped or sorted after the matches are found.
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.lstrip().startswith("MapInArrow")
