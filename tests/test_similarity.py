@@ -78,6 +78,30 @@ def test_exact_handles_more_columns_than_one_dense_chunk(spark, monkeypatch):
     assert {d: [b for b, _ in n] for d, n in got.items()} == {d: [b for b, _ in n] for d, n in want.items()}
 
 
+def test_documents_are_copied_to_few_blocks():
+    from lexica.operators.similarity import default_block_docs
+
+    assert default_block_docs(1_400, 560_000) == 512
+    n_docs, n_weights = 141_000, 57_000_000
+    block_docs = default_block_docs(n_docs, n_weights)
+    assert n_docs / block_docs < 15
+    assert block_docs * n_weights / n_docs < 5_000_000  # what a task has to hold
+
+
+def test_results_do_not_depend_on_tiles(spark, monkeypatch):
+    from lexica.operators import similarity
+
+    monkeypatch.setattr(similarity, "TILE_DOCS", 6)
+    monkeypatch.setattr(similarity, "PRODUCTS", 50)
+    monkeypatch.setattr(similarity, "DENSE_SHARE", 8)
+    docs = topical_docs(50, seed=2)
+    want = {(a, b) for a, found in brute_neighbours(docs).items() for b, _ in found}
+    exact = similar_documents(weights_frame(spark, docs), 5, 1, 20).collect()
+    assert {(r["doc_id"], r["neighbor"]) for r in exact} == want
+    approx = approx_similar_documents(weights_frame(spark, docs), 5, dims=1024, candidates=25, block_docs=20).collect()
+    assert {(r["doc_id"], r["neighbor"]) for r in approx} == want
+
+
 def test_exact_cosine_is_symmetric_and_bounded(spark):
     docs = topical_docs(30, seed=3)
     rows = similar_documents(weights_frame(spark, docs), 29, 3, 4).collect()
