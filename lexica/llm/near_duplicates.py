@@ -32,9 +32,11 @@ SHINGLE_WORDS = 5
 SIMILARITY = 80  # percent of the union that two linked sets share at least
 COUNTERS = 1 << 20  # approximate shingle frequencies; they order shingles and never decide a link
 COMMON = 5  # percent of a set's size: the first shingles that it has in common with any similar set
+LEAST_COMMON = 8  # these shingles in a small set, so that a phrase or two shared by chance link nothing
 PEELINGS = 2  # times that sets with too few shared shingles drop out
 PAIRED = 128  # sets that hold a shingle, at most, for their pairs to be counted
 BLOCK_SHINGLES = 1 << 20  # of a cluster that one block holds, 8 MB
+LEAST_WEIGHT = 512  # shingles that a smaller set counts as in a block, as comparing it takes time too
 FILTER_BITS = 26  # of a key that are looked up: at most 2**20 numbers of 64 flags, however many keys there are
 PLACES = np.random.default_rng(7).integers(1, 1 << 62, SHINGLE_WORDS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -93,7 +95,8 @@ def document_sets(docs: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
     """``key, doc_id, n_shingles, set_id, rare`` for each of ``docs`` (doc_id, text).
 
     ``set_id`` is equal for equal sets and null without words.  ``rare`` holds the
-    rarest shingles, as many as it takes to share ``COMMON`` percent of its size with every similar set.
+    rarest shingles, as many as it takes to share ``COMMON`` percent of its size with every
+    similar set, and at least ``LEAST_COMMON`` if both have so many in common.
     """
     counts = docs.sparkSession.sparkContext.broadcast(shingle_counts(docs))
 
@@ -104,7 +107,7 @@ def document_sets(docs: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
             sizes.append(len(shingles))
             ids.append(int(mixed(mixed(shingles).sum(keepdims=True)).view(np.int64)[0]) if len(shingles) else None)
             different = len(shingles) - -(-similarity * len(shingles) // 100)  # at most, from a similar set
-            needed = different + max(1, len(shingles) * COMMON // 100)
+            needed = different + max(LEAST_COMMON, len(shingles) * COMMON // 100)
             order = np.argsort(counts.value[_counter(shingles)], kind="stable")  # ties: by hash
             rare.append(shingles[order[:needed]])
         return pa.StructArray.from_arrays(
@@ -181,28 +184,27 @@ def candidate_links(sets: DataFrame, similarity: int) -> DataFrame:
     of their first shingles with each other.  A shingle of very many sets links them to
     the smallest of them instead, as there would be too many pairs.
     """
-
-    def least(size: Column) -> Column:
-        # A similar set may be smaller and so have fewer first shingles in common.
-        return F.greatest(F.lit(1), F.floor(size * (similarity * COMMON / 10000) - 1e-6))
-
-    links = sets.select("set_id", "n_shingles", F.explode("rare").alias("shingle"))
+    # How many first shingles a set shares at least with any similar one, which may be smaller and so share fewer.
+    different = F.floor(F.col("n_shingles") * ((100 - similarity) / 100) + 1e-6)
+    few_common = F.least(F.lit(LEAST_COMMON), F.size("rare") - different)
+    least = F.greatest(F.lit(1), few_common, F.floor(F.col("n_shingles") * (similarity * COMMON / 10000) - 1e-6)).cast("int")
+    links = sets.select("set_id", "n_shingles", least.alias("least"), F.explode("rare").alias("shingle"))
     for _ in range(PEELINGS):
         shingles = links.groupBy("shingle").agg(F.min("set_id").alias("first"), F.max("set_id").alias("last"))
         shingles = stored(shingles.where("first < last").select("shingle"), "shared-shingles")
         shared = stored(links.join(shingles, "shingle").distinct(), "shared-links")
-        enough = shared.groupBy("set_id", "n_shingles").agg(F.count("*").alias("n")).where(F.col("n") >= least(F.col("n_shingles")))
+        enough = shared.groupBy("set_id", "least").agg(F.count("*").alias("n")).where("n >= least")
         links = shared.join(enough.select("set_id"), "set_id", "left_semi")
     holders = links.groupBy("shingle").agg(F.min("set_id").alias("hub"), F.count("*").alias("holders"))
     links = stored(links.join(holders, "shingle"), "remaining-links")
     hubs = links.where(F.col("holders") > PAIRED).select(F.col("set_id").alias("a"), F.col("hub").alias("b"))
 
     few = links.where(F.col("holders") <= PAIRED)
-    one = few.select("shingle", F.col("set_id").alias("a"), F.col("n_shingles").alias("size_a"))
-    other = few.select("shingle", F.col("set_id").alias("b"), F.col("n_shingles").alias("size_b"))
+    one = few.select("shingle", F.col("set_id").alias("a"), F.col("n_shingles").alias("size_a"), F.col("least").alias("least_a"))
+    other = few.select("shingle", F.col("set_id").alias("b"), F.col("n_shingles").alias("size_b"), F.col("least").alias("least_b"))
     smaller, larger = F.least("size_a", "size_b"), F.greatest("size_a", "size_b")
     pairs = one.join(other, "shingle").where((F.col("a") > F.col("b")) & (smaller * 100 >= larger * similarity))
-    pairs = pairs.groupBy("a", "b", larger.alias("larger")).agg(F.count("*").alias("n")).where(F.col("n") >= least(F.col("larger")))
+    pairs = pairs.groupBy("a", "b", F.greatest("least_a", "least_b").alias("least")).agg(F.count("*").alias("n")).where("n >= least")
     return hubs.unionByName(pairs.select("a", "b"))
 
 
@@ -210,12 +212,13 @@ def cluster_tasks(candidates: DataFrame, similarity: int) -> DataFrame:
     """Add ``tasks`` to ``candidates`` (cluster, set_id, n_shingles): those in which a set is compared, each a name and a side.
 
     A small cluster is one task.  A large one is split by size and set_id into
-    blocks; each two blocks whose sizes allow links are the sides of a task.
+    blocks; each two blocks whose sizes allow links are the sides of a task.  Blocks are
+    bounded by their shingles and by their number of sets.
     """
     # Sets of similar sizes differ by at most one size class.
     size_class = F.floor(F.log("n_shingles") / float(np.log(101 / similarity))).cast("int")
     candidates = candidates.withColumn("size_class", size_class)
-    classes = candidates.groupBy("cluster", "size_class").agg(F.sum("n_shingles").alias("shingles"))
+    classes = candidates.groupBy("cluster", "size_class").agg(F.sum(F.greatest("n_shingles", F.lit(LEAST_WEIGHT))).alias("shingles"))
     large = classes.groupBy("cluster").agg(F.sum("shingles").alias("total")).where(F.col("total") > BLOCK_SHINGLES).select("cluster")
     parts = F.ceil(F.col("shingles") / BLOCK_SHINGLES).cast("int")
     blocks = stored(classes.join(large, "cluster").select("cluster", "size_class", parts.alias("parts")), "blocks")
