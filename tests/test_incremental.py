@@ -109,3 +109,17 @@ def test_stored_postings_stay_in_place_when_weighted(spark):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
     assert {(r["term"], r["doc_id"], r["df"]) for r in weights.collect()} == {("a", "one", 2), ("a", "two", 2), ("b", "two", 1)}
+
+
+def test_new_lines_are_read_once_for_their_keys_and_once_for_their_counts(spark, tmp_path):
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(line):
+        read.add(1)
+        return line
+
+    rows = [("/corpus/a.txt", i, f"word{i}") for i in range(10)]
+    lines = spark.createDataFrame(rows, "path string, offset bigint, line string").withColumn("line", counted("line"))
+    assert I.upsert_tf(spark, str(tmp_path / "store"), lines).count() == 10
+    assert read.value <= 20
