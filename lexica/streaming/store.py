@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from lexica.functions.text import is_hidden
 from lexica.operators import weights as weight_ops
 from lexica.session import fixed, scratch_path, written
+from lexica.sources.corpus import by_stretch
 from lexica.sources.files import list_names, read_marker, write_marker
 from lexica.sources.tables import read_table
 from lexica.streaming.corpus import unique_line_stream
@@ -133,7 +134,7 @@ def stream_index_store(spark: SparkSession, data_dir: str, store: str | None = N
 
     def handle(lines: DataFrame, batch: int) -> None:
         session = lines.sparkSession
-        lines = fixed(lines)
+        lines = fixed(by_stretch(lines))
         n_docs = _corpus_size(session, store, listing, lines, batch)
         apply_batch(session, store, weight_ops.doc_word_count(lines), n_docs, batch, part_rows)
 

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lexica.operators.weights import doc_word_count
-from lexica.sources.corpus import visible_lines
+from lexica.sources.corpus import STRETCH_BYTES, by_stretch, visible_lines
 from lexica.sources.tables import read_table
 
 from tests.helpers import corpus_tables
@@ -46,3 +46,10 @@ def test_tasks_hold_whole_stretches_of_a_file_and_grow_in_number(spark, monkeypa
     per_file = placed.groupBy("path").agg(F.count_distinct("task").alias("tasks"))
     assert {r["tasks"] for r in per_file.collect()} == {1}
     assert visible_lines(lines).rdd.getNumPartitions() == 840 // 20
+
+
+def test_lines_of_a_stretch_of_a_file_come_together(spark):
+    lines = spark.range(2000).repartition(8).selectExpr("'/corpus/f' || id % 5 as path", "id * 1000 as offset")
+    stretch = F.floor(F.col("offset") / STRETCH_BYTES).alias("stretch")
+    places = by_stretch(lines).withColumn("place", F.spark_partition_id()).groupBy("path", stretch).agg(F.count_distinct("place"))
+    assert [row[2] for row in places.collect()] == [1] * 10
