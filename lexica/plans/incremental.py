incremental_tf_upsert: exchange the text of new lines once

Symptom: Cost grew faster than the data. From 0.009 to 0.064 GB of lines the shuffle went from 41 to 548 MB, a power of 1.30 of the input.
Evidence: Once the store's keys were too large to broadcast, the text of all new lines was exchanged again to find lines applied before, and all of it was done twice. That also tore a file's lines apart, so 2.8 million counts crossed the network as 4.6 million partial ones, and then a second time to be added to the stored counts.
Fix: Lines applied before are found by path and offset alone. The text is read and exchanged once, and stored counts are joined to the new ones where those are.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1220 -> 1005 s, shuffle 6.41 -> 3.09 GB, spill 0.00 -> 0.00 GB, read 2.83 -> 2.18 GB, longest task 18 -> 11 s, peak JVM execution memory of a task 805 -> 538 MB; at 6 GB of input CPU 5443 -> 4169 s, shuffle 41.29 -> 18.55 GB, spill 0.00 -> 0.00 GB, read 17.98 -> 14.41 GB, longest task 17 -> 13 s, peak JVM execution memory of a task 705 -> 470 MB; with hot keys, at 1 GB of input CPU 1164 -> 1039 s, shuffle 6.41 -> 3.09 GB, spill 0.00 -> 0.00 GB, read 2.83 -> 2.18 GB, longest task 20 -> 12 s, peak JVM execution memory of a task 805 -> 538 MB.

@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 
 from lexica.functions.joins import join_small
 from lexica.operators import weights as weight_ops
+from lexica.session import written
 from lexica.sources import corpus as corpus_src
 from lexica.sources.files import list_names, read_marker, write_marker
 
@@ -77,23 +78,34 @@ def upsert_tf(spark: SparkSession, store: str, new_lines: DataFrame, note: dict
     ``note`` is recorded in the commit (for example the cutoff of the lines).
     """
     version = _next_version(spark, store)
-    lines = corpus_src.read_corpus(new_lines)
-    known = applied_keys(spark, store).select("path", "offset")
-    fresh = lines.join(known, ["path", "offset"], "left_anti")
+    # Lines applied before are found by their keys alone, as texts are costly to exchange.
+    known = applied_keys(spark, store).select("path", "offset", F.lit(True).alias("applied"))
+    arrived = written(corpus_src.line_keys(new_lines).join(known, ["path", "offset"], "left"), "arrived-keys")
+    repeated = arrived.where("applied").select("path", "offset")
     # Each piece goes to this version's own folder; a rerun after a failure overwrites it.
     keys = f"{store}/keys/v={version}"
-    fresh.select("path", "offset", "doc_id").write.mode("overwrite").parquet(keys)
+    arrived.where("applied IS NULL").select("path", "offset", "doc_id").write.mode("overwrite").parquet(keys)
     spark.read.parquet(keys).select("doc_id").distinct().write.mode("overwrite").parquet(f"{store}/docs/v={version}")
     changed_docs = changed_documents(spark, store, version)
     old = current_tf(spark, store).join(changed_docs, "doc_id", "left_semi").select("term", "doc_id", "cnt")
-    added = weight_ops.doc_word_count(fresh)
-    merged = old.unionByName(added).groupBy("term", "doc_id").agg(F.sum("cnt").cast("bigint").alias("cnt"))
+    fresh = corpus_src.read_corpus(new_lines).join(repeated, ["path", "offset"], "left_anti")
+    merged = add_counts(old, weight_ops.doc_word_count(fresh))
     rows = merged.select("term", "doc_id", "cnt", weight_ops.log_tf(F.col("cnt")).alias("tf"))
     rows.write.mode("overwrite").parquet(f"{store}/tf/v={version}")
     _commit(spark, store, version, dict(note or {}, kind="tf"))
     return current_tf(spark, store)
 
 
+def add_counts(old: DataFrame, added: DataFrame) -> DataFrame:
+    """``term, doc_id, cnt`` of two count tables together; each has a term of a document once.
+
+    ``added`` was just counted, so its rows are where the join needs them and are not exchanged again.
+    """
+    both = added.join(old.withColumnRenamed("cnt", "before"), ["term", "doc_id"], "full")
+    total = F.coalesce("cnt", F.lit(0)) + F.coalesce("before", F.lit(0))
+    return both.select("term", "doc_id", total.cast("bigint").alias("cnt"))
+
+
 def changed_documents(spark: SparkSession, store: str, version: int | None = None) -> DataFrame:
     """``doc_id`` rewritten by one version (the newest committed one by default)."""
     version = _committed_versions(spark, store)[-1] if version is None else version

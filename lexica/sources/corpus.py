@@ -53,6 +53,12 @@ def read_corpus(lines: DataFrame) -> DataFrame:
     return visible_lines(lines)
 
 
+def line_keys(lines: DataFrame) -> DataFrame:
+    """``path, offset, doc_id`` of the lines of visible files, each once; their texts are not read."""
+    keys = lines.where(~is_hidden(F.col("path"))).select("path", "offset").distinct()
+    return keys.select("path", "offset", base_name(F.col("path")).alias("doc_id"))
+
+
 def visible_paths(files: DataFrame, lines: DataFrame) -> DataFrame:
     """Distinct visible paths named by the listing or by the lines."""
     paths = files.select("path").unionByName(lines.select("path"))

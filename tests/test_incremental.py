@@ -123,3 +123,43 @@ def test_new_lines_are_read_once_for_their_keys_and_once_for_their_counts(spark,
     lines = spark.createDataFrame(rows, "path string, offset bigint, line string").withColumn("line", counted("line"))
     assert I.upsert_tf(spark, str(tmp_path / "store"), lines).count() == 10
     assert read.value <= 20
+
+
+def test_texts_of_new_lines_are_read_once(spark, tmp_path):
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(line):
+        read.add(1)
+        return line
+
+    store = str(tmp_path / "store")
+    for start, texts_read in ((0, 10), (5, 20)):  # five lines of the second delivery came before
+        rows = [("/corpus/a.txt", i, f"word{i}") for i in range(start, start + 10)]
+        lines = spark.createDataFrame(rows, "path string, offset bigint, line string").withColumn("line", counted("line"))
+        assert I.upsert_tf(spark, store, lines).count() == start + 10
+        assert read.value == texts_read
+
+
+def test_added_counts_are_not_exchanged_again(spark):
+    old = spark.createDataFrame([("a", "one", 2), ("b", "one", 1)], "term string, doc_id string, cnt bigint")
+    lines = spark.createDataFrame([("one", "a c"), ("two", "a a")], "doc_id string, line string")
+    counts = I.add_counts(old, W.doc_word_count(lines))
+    plan = counts._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 2
+    assert as_set(counts, "term", "doc_id", "cnt") == {("a", "one", 3), ("b", "one", 1), ("c", "one", 1), ("a", "two", 2)}
+
+
+def test_lines_without_offset_and_lines_that_share_one(spark, tmp_path):
+    store = str(tmp_path / "store")
+    rows = [
+        ("/c/a.txt", None, "lost", 0),  # can't be told from other lines, so it counts in each delivery
+        ("/c/a.txt", 0, "one", 0),
+        ("/c/a.txt", 0, "two", 0),
+        ("/c/a.txt", 0, "two", 0),
+        ("/c/a.txt", 5, None, 0),
+        ("/c/b.txt", 0, "", 0),
+    ]
+    for _ in range(2):
+        got = I.upsert_tf(spark, store, lines_df(spark, rows))
+    assert as_set(got, "term", "doc_id", "cnt") == {("lost", "a.txt", 2), ("one", "a.txt", 1), ("two", "a.txt", 1)}
