incremental_index_update: compute index weights once when writing them

Symptom: An update read its tables several times: 42.2 million rows for 5.5 million weights from 0.064 GB of tables.
Evidence: Weights were dealt to tasks by ranges of terms. To find the ranges, Spark read the tf table and computed all weights, then did both again to write them. The text of new lines was read twice too; that part is the earlier change to incremental_tf_upsert.
Fix: Weights are brought together by index bucket with a rebalance, which needs no ranges and lets Spark split large buckets over many tasks.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1760 -> 1522 s, shuffle 9.64 -> 6.42 GB, spill 0.00 -> 0.00 GB, read 6.26 -> 4.40 GB, longest task 16 -> 13 s, peak JVM execution memory of a task 805 -> 538 MB; at 6 GB of input CPU 8222 -> 6410 s, shuffle 64.45 -> 41.83 GB, spill 0.00 -> 0.00 GB, read 35.18 -> 28.40 GB, longest task 20 -> 24 s, peak JVM execution memory of a task 705 -> 503 MB; with hot keys, at 1 GB of input CPU 1720 -> 1387 s, shuffle 9.80 -> 6.42 GB, spill 0.00 -> 0.00 GB, read 6.36 -> 4.38 GB, longest task 16 -> 11 s, peak JVM execution memory of a task 805 -> 538 MB.

@@ -163,10 +163,10 @@ def update_index(spark: SparkSession, store: str, n_docs: int, buckets: int = DE
         tf = tf.where(_bucket(F.col("term"), buckets).isin(sorted(changed)))
         weights = weight_ops.stored_tfidf_weights(tf, n_docs).withColumn("bucket", _bucket(F.col("term"), buckets))
         target = f"{index}/v={version}"
-        # Range partitioning on (term, doc_id) spreads every bucket, even the
-        # postings of the most common term, over many tasks; each task writes
-        # its rows bucket by bucket.
-        (weights.repartitionByRange("term", "doc_id").sortWithinPartitions("bucket", "term", "doc_id")
+        # Rows of a bucket are brought together, so that it gets few files.  Adaptive
+        # execution splits large buckets, even the postings of a single common term, over
+        # many tasks.  Ranges would do so too, but all weights would be computed twice to find them.
+        (weights.hint("rebalance", "bucket").sortWithinPartitions("bucket", "term", "doc_id")
          .write.mode("overwrite").partitionBy("bucket").parquet(target))
     paths = dict(manifest["buckets"]) if manifest.get("n_buckets") == buckets else {}
     present = {int(n.split("=")[1]) for n in list_names(spark, f"{index}/v={version}") if n.startswith("bucket=")}

@@ -163,3 +163,28 @@ def test_lines_without_offset_and_lines_that_share_one(spark, tmp_path):
     for _ in range(2):
         got = I.upsert_tf(spark, store, lines_df(spark, rows))
     assert as_set(got, "term", "doc_id", "cnt") == {("lost", "a.txt", 2), ("one", "a.txt", 1), ("two", "a.txt", 1)}
+
+
+def test_weights_are_computed_once_and_common_terms_spread_over_files(spark, tmp_path, monkeypatch):
+    weighted, computed = W.stored_tfidf_weights, spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def counted(weight):
+        computed.add(1)
+        return weight
+
+    monkeypatch.setattr(W, "stored_tfidf_weights", lambda *given: weighted(*given).withColumn("tfidf", counted("tfidf")))
+    rows = spark.range(20_000).repartition(8).selectExpr("'/c/' || uuid() || '.txt' AS path", "0L AS offset", "'the' AS line")
+    store = str(tmp_path / "store")
+    settings = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        I.upsert_tf(spark, store, rows.localCheckpoint())
+        index = I.update_index(spark, store, 20_000)
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert index.count() == computed.value == 20_000
+    assert len(index.inputFiles()) > 2
