@@ -106,3 +106,19 @@ def test_common_term_is_split_over_tasks(spark):
             spark.conf.unset(name) if value is None else spark.conf.set(name, value)
     assert len(tasks) == 300_000
     assert max(Counter(row["task"] for row in tasks).values()) < 100_000
+
+
+def test_counts_stay_in_place_when_weighted(spark):
+    from lexica.plans.requests import weighted_counts
+
+    counts = spark.createDataFrame([("a", "one", 1), ("a", "two", 10), ("b", "two", 1)], "term string, doc_id string, cnt bigint")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        weighted = weighted_counts(counts, 2)
+        assert "hashpartitioning" not in weighted._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    got = {(r["term"], r["doc_id"]): (r["cnt"], r["df"], r["tfidf"]) for r in weighted.collect()}
+    once, twice = math.log10(2), math.log10(3)
+    assert got == {("a", "one"): (1, 2, pytest.approx(once)), ("a", "two"): (10, 2, pytest.approx(2 * once)), ("b", "two"): (1, 1, pytest.approx(twice))}
